@@ -29,6 +29,43 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Link passes after the escape pairs: (pattern, replacement) in order.
+LINK_RULES = (
+    (r"(\[[^\]]*\])\(https?://[^)]*\)", "$1"),
+    (r"https?://[^ ]*", ""),
+    (r"www\.[^ ]*", ""),
+    (r"(\[[^\]]*\])\(/[^/]*/[^ /]*/?\)", "$1"),
+)
+
+# Symbol and hyphen passes, in order.
+SYMBOL_RULES = (
+    (f"{GAP}+{SYMBOL}+{GAP}+", " "),
+    (f"{GAP}+{SYMBOL}+", " "),
+    (f"{SYMBOL}+{GAP}+", " "),
+    (f"({MARK}){SYMBOL}+({MARK})", "$1$2"),
+    (f"({MARK}){SYMBOL}", "$1"),
+    (f"{SYMBOL}+({MARK})", "$1"),
+    (f"{GAP}+-{GAP}+", " "),
+    (f"{GAP}+-", " "),
+    (f"-{GAP}+", " "),
+    (f"({MARK})-+({MARK})", "$1$2"),
+    (f"({MARK})-+", "$1"),
+    (f"-+({MARK})", "$1"),
+)
+
+# Passes that set clause marks apart, after lower-casing.
+MARK_RULES = (
+    (f"({MARK})({MARK_OR_SPACE})", " $1 $2 "),
+    (f"({MARK_OR_SPACE})({MARK})", " $1 $2 "),
+)
+
+
+def _apply(c: Column, rules) -> Column:
+    for pattern, repl in rules:
+        c = F.regexp_replace(c, pattern, repl)
+    return c
+
+
 def strip_links(text: Column | str) -> Column:
     """Remove escape pairs, URLs and Markdown link targets, keeping link labels.
 
@@ -41,11 +78,7 @@ def strip_links(text: Column | str) -> Column:
     c = _col(text)
     c = F.replace(c, F.lit("\\n"), F.lit(" "))
     c = F.replace(c, F.lit("\\t"), F.lit(" "))
-    c = F.regexp_replace(c, r"(\[[^\]]*\])\(https?://[^)]*\)", "$1")
-    c = F.regexp_replace(c, r"https?://[^ ]*", "")
-    c = F.regexp_replace(c, r"www\.[^ ]*", "")
-    c = F.regexp_replace(c, r"(\[[^\]]*\])\(/[^/]*/[^ /]*/?\)", "$1")
-    return c
+    return _apply(c, LINK_RULES)
 
 
 def strip_symbols(text: Column | str) -> Column:
@@ -55,31 +88,12 @@ def strip_symbols(text: Column | str) -> Column:
     mark disappear, and the same two steps then apply to single hyphens, so a
     symbol or hyphen inside a word (``can't``, ``re-run``) stays.
     """
-    c = _col(text)
-    for pattern, repl in (
-        (f"{GAP}+{SYMBOL}+{GAP}+", " "),
-        (f"{GAP}+{SYMBOL}+", " "),
-        (f"{SYMBOL}+{GAP}+", " "),
-        (f"({MARK}){SYMBOL}+({MARK})", "$1$2"),
-        (f"({MARK}){SYMBOL}", "$1"),
-        (f"{SYMBOL}+({MARK})", "$1"),
-        (f"{GAP}+-{GAP}+", " "),
-        (f"{GAP}+-", " "),
-        (f"-{GAP}+", " "),
-        (f"({MARK})-+({MARK})", "$1$2"),
-        (f"({MARK})-+", "$1"),
-        (f"-+({MARK})", "$1"),
-    ):
-        c = F.regexp_replace(c, pattern, repl)
-    return c
+    return _apply(_col(text), SYMBOL_RULES)
 
 
 def split_marks(text: Column | str) -> Column:
     """Lower-case and put spaces around clause marks that touch a mark or space."""
-    c = F.lower(_col(text))
-    c = F.regexp_replace(c, f"({MARK})({MARK_OR_SPACE})", " $1 $2 ")
-    c = F.regexp_replace(c, f"({MARK_OR_SPACE})({MARK})", " $1 $2 ")
-    return c
+    return _apply(F.lower(_col(text)), MARK_RULES)
 
 
 def split_tokens(text: Column | str) -> Column:
