@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+TARGETS = ("poslabel", "neglabel")
+MIN_DF = 10
+MAX_ITER = 10
+REG_PARAM = 1.0
+# Any vocabulary that qualifies by document frequency is kept whole.
+UNBOUNDED_VOCABULARY = 2 ** 31 - 1
+
 
 def roc_auc(df: DataFrame, score_col: str, label_col: str) -> float | None:
     """Exact area under the ROC curve of ``score_col`` against 0/1 ``label_col``.
@@ -23,3 +35,108 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str) -> float | None:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
     return float(evaluator.evaluate(data))
+
+
+def vocabulary(rows: DataFrame, features_col: str = "features", min_df: int = MIN_DF) -> DataFrame:
+    """``term``: items found in at least ``min_df`` rows (a row counts once per item).
+
+    Computed as a distributed grouped count of each row's distinct items, so the
+    set is never gathered in one place.
+    """
+    items = rows.select(F.explode(F.array_distinct(features_col)).alias("term"))
+    return (items.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+            .where(F.col("df") >= min_df).select("term"))
+
+
+def count_vectors(rows: DataFrame, vocab: DataFrame, features_col: str = "features",
+                  id_col: str = "id") -> DataFrame:
+    """``id, term, count``: raw counts of vocabulary items per row, one row per row and term.
+
+    Each input row gets its own key before the explode, so repeated rows stay
+    repeated in the output.
+    """
+    keyed = rows.select(F.monotonically_increasing_id().alias("_row"), id_col, features_col)
+    items = keyed.select("_row", id_col, F.explode(features_col).alias("term"))
+    known = items.join(vocab.select("term"), "term", "left_semi")
+    return (known.groupBy("_row", id_col, "term").agg(F.count(F.lit(1)).alias("count"))
+            .select(id_col, "term", "count"))
+
+
+def assign_halves(rows: DataFrame, weights=(0.5, 0.5), seed: int = 0, id_col: str = "id") -> DataFrame:
+    """Add ``half`` ('train' or 'test') as a fixed function of the seed and the row id.
+
+    Rows with equal ids share a half; reruns and other partitionings agree.
+    """
+    share = weights[0] / (weights[0] + weights[1])
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1_000_000)) / F.lit(1_000_000.0)
+    return rows.withColumn("half", F.when(u < share, F.lit("train")).otherwise(F.lit("test")))
+
+
+def deal_folds(rows: DataFrame, class_col: str, k: int = 5, seed: int = 0,
+               id_col: str = "id", buckets: int = 64) -> DataFrame:
+    """Add ``fold``: each class's rows dealt round-robin over ``k`` folds.
+
+    Rows are ordered by a hash of their id within each class.  The ranks come from
+    row numbers inside (class, hash bucket) groups plus bucket offsets from a small
+    per-bucket count table, so no class is ever gathered into one task.
+    """
+    h = F.xxhash64(F.lit(seed), F.col(id_col))
+    keyed = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    sizes = keyed.groupBy(class_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per (class, bucket): at most classes * buckets rows in this window.
+    offsets = sizes.withColumn(
+        "_off", F.sum("_n").over(Window.partitionBy(class_col).orderBy("_b")) - F.col("_n"))
+    ranked = keyed.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(class_col, "_b").orderBy("_h", id_col)))
+    dealt = ranked.join(F.broadcast(offsets.select(class_col, "_b", "_off")), [class_col, "_b"])
+    return dealt.withColumn("fold", F.pmod(F.col("_off") + F.col("_rn") - 1, F.lit(k)).cast("int")) \
+        .drop("_h", "_b", "_rn", "_off")
+
+
+def fit_count_vectorizer(rows: DataFrame, features_col: str = "features", min_df: int = MIN_DF) -> CountVectorizerModel:
+    """MLlib vocabulary model over every qualifying item (no size cap)."""
+    return CountVectorizer(inputCol=features_col, outputCol="counts", minDF=float(min_df),
+                           vocabSize=UNBOUNDED_VOCABULARY).fit(rows)
+
+
+def _classifier(target: str, reg_param: float = REG_PARAM, max_iter: int = MAX_ITER) -> LogisticRegression:
+    short = target.replace("label", "")
+    return LogisticRegression(featuresCol="counts", labelCol=target, maxIter=max_iter, regParam=reg_param,
+                              elasticNetParam=0.0, probabilityCol=f"prob_{short}",
+                              rawPredictionCol=f"raw_{short}", predictionCol=f"pred_{short}")
+
+
+def train_unit(train_rows: DataFrame, vectorizer: CountVectorizerModel, reg_param: float = REG_PARAM,
+               max_iter: int = MAX_ITER) -> PipelineModel:
+    """Vocabulary plus one logistic regression per target, as one model unit."""
+    counted = vectorizer.transform(train_rows).cache()
+    try:
+        models = [_classifier(t, reg_param, max_iter).fit(counted) for t in TARGETS]
+    finally:
+        counted.unpersist()
+    return PipelineModel(stages=[vectorizer, *models])
+
+
+def score(unit: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``p_pos`` and ``p_neg``, the class-1 probabilities of the two classifiers."""
+    out = unit.transform(rows)
+    return (out.withColumn("p_pos", vector_to_array("prob_pos")[1])
+               .withColumn("p_neg", vector_to_array("prob_neg")[1])
+               .drop("counts", "prob_pos", "raw_pos", "pred_pos", "prob_neg", "raw_neg", "pred_neg"))
+
+
+def cross_validate(train_rows: DataFrame, vectorizer: CountVectorizerModel, target: str,
+                   grid=(REG_PARAM,), folds: int = 5, seed: int = 0, max_iter: int = MAX_ITER):
+    """k-fold search over ``regParam`` with class-dealt folds; returns (mean AUCs, refitted best)."""
+    counted = deal_folds(vectorizer.transform(train_rows), target, folds, seed).cache()
+    lr = _classifier(target, max_iter=max_iter)
+    params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=lr.getRawPredictionCol(), labelCol=target,
+                                              metricName="areaUnderROC")
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=params, evaluator=evaluator,
+                        foldCol="fold", numFolds=folds)
+    try:
+        fitted = cv.fit(counted)
+    finally:
+        counted.unpersist()
+    return list(zip(grid, fitted.avgMetrics)), fitted.bestModel

@@ -66,7 +66,7 @@ def _ngrams_sql(n: int) -> str:
 
 
 _CLEAN_CTE = f"""
-WITH a AS (SELECT id, body, {_LINKS} AS links FROM comments),
+WITH a AS (SELECT *, {_LINKS} AS links FROM comments),
 b AS (SELECT *, {_SYMBOLS} AS sym FROM a),
 c AS (SELECT *, list_filter(string_split({_MARKED}, ' '), lambda x: x <> '') AS t FROM b),
 g AS (SELECT *, {_ngrams_sql(1)} AS g1, {_ngrams_sql(2)} AS g2, {_ngrams_sql(3)} AS g3 FROM c),
@@ -85,3 +85,11 @@ NGRAM_FEATURES_SQL = _CLEAN_CTE + """
 SELECT id, CASE WHEN parsed_text IS NULL THEN NULL ELSE list_concat(string_split(unigrams, ' '),
        string_split(bigrams, ' '), string_split(trigrams, ' ')) END AS features FROM s
 """
+
+# Every comment column plus its feature list, for statements that join on other columns.
+FEATURED_COMMENTS_SQL = _CLEAN_CTE + """
+SELECT g.* EXCLUDE (links, sym, t, g1, g2, g3),
+       CASE WHEN g.t IS NULL THEN NULL ELSE list_concat(string_split(array_to_string(g1, ' '), ' '),
+       string_split(array_to_string(g2, ' '), ' '), string_split(array_to_string(g3, ' '), ' ')) END AS features
+FROM g
+"""

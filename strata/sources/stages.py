@@ -49,17 +49,20 @@ class StageStore:
             return None
         return f"{self.base(name, fp)}/{json.loads(marker)['attempt']}"
 
-    def build_path(self, name: str, fp: str, build: Callable[[str], None],
+    def build_path(self, name: str, fp: str, build: Callable[[str], dict | None],
                    info: dict | None = None) -> str:
-        """Reuse the finished attempt, or call ``build(folder)`` and then mark it finished."""
+        """Reuse the finished attempt, or call ``build(folder)`` and then mark it finished.
+
+        A dict returned by ``build`` is stored in the marker (for example metrics).
+        """
         done = self.finished_path(name, fp)
         if done is not None:
             self.reused.append(name)
             return done
         attempt = f"attempt-{uuid.uuid4().hex[:12]}"
         folder = f"{self.base(name, fp)}/{attempt}"
-        build(folder)
-        payload = json.dumps({"attempt": attempt, "stage": name, "fingerprint": fp, **(info or {})})
+        extra = build(folder) or {}
+        payload = json.dumps({"attempt": attempt, "stage": name, "fingerprint": fp, **(info or {}), **extra})
         try:
             fs.write_text(self.spark, f"{self.base(name, fp)}/{MARKER}", payload)
         except Exception:
