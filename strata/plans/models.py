@@ -10,36 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import models as ops
-from strata.operators import sentiment
-from strata.operators.text import with_features
+from strata.operators.models import scoring_rows, training_rows
 from strata.plans.sentiment import PASSES_SQL, STORY_ID_SQL
 from strata.plans.text import FEATURED_COMMENTS_SQL
 from strata.session import fresh_path
 from strata.sources import model_store
 from strata.sources.tables import read_table
 
-SPLIT_SEED = 0
-SPLIT_WEIGHTS = (0.5, 0.5)
-
-
-def training_rows(comments: DataFrame, labels: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """``id, label, poslabel, neglabel, features, half`` for every labelled comment row.
-
-    A null body gives an empty feature list: the row still trains, with no items.
-    """
-    labeled = sentiment.binary_labels(sentiment.labeled_comments(comments, labels))
-    featured = with_features(labeled, "body")
-    featured = featured.withColumn("features", F.coalesce("features", F.array().cast("array<string>")))
-    return ops.assign_halves(featured, SPLIT_WEIGHTS, seed).select(
-        "id", "label", "poslabel", "neglabel", "features", "half")
-
-
-def scoring_rows(comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Comment-story rows to score, with their features (an empty list for a null body)."""
-    rows = with_features(sentiment.comment_story_rows(comments, submissions), "body")
-    return rows.withColumn("features", F.coalesce("features", F.array().cast("array<string>")))
-
-
 @dataclass
 class FittedModels:
     vectorizer: CountVectorizerModel
