@@ -138,8 +138,9 @@ def cross_validate(train_rows: DataFrame, vectorizer: CountVectorizerModel, targ
     params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=lr.getRawPredictionCol(), labelCol=target,
                                               metricName="areaUnderROC")
+    # The fold fits are independent jobs, so they are submitted concurrently.
     cv = CrossValidator(estimator=lr, estimatorParamMaps=params, evaluator=evaluator,
-                        foldCol="fold", numFolds=folds)
+                        foldCol="fold", numFolds=folds, parallelism=folds)
     try:
         fitted = cv.fit(counted)
     finally:
