@@ -29,6 +29,11 @@ def sarcasm_quote_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.sarcasm_quote_filter(read_table(spark, tables_dir, "comments")).select("id", "body")
 
 
+def sarcasm_or_quote_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments that are neither sarcastic nor a quote (the stricter reading of the filter)."""
+    return ops.sarcasm_quote_filter(read_table(spark, tables_dir, "comments"), drop="either").select("id", "body")
+
+
 def valid_state_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments whose flair names a state."""
     return (ops.valid_state_filter(read_table(spark, tables_dir, "comments"))
@@ -56,6 +61,10 @@ SARCASM_QUOTE_FILTER_SQL = f"SELECT id, body FROM comments WHERE {PASSES_SQL}"
 
 STATES_SQL = ", ".join(f"'{s}'" for s in US_STATES)
 
+SARCASM_OR_QUOTE_FILTER_SQL = """
+SELECT id, body FROM comments WHERE NOT (contains(body, '/s') OR starts_with(body, '&gt'))
+"""
+
 VALID_STATE_FILTER_SQL = f"""
 SELECT id, author_flair_text AS state FROM comments WHERE author_flair_text IN ({STATES_SQL})
 """

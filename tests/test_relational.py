@@ -22,6 +22,7 @@ CASES = [
     (reshape_plans.tag_pivot, reshape_plans.TAG_PIVOT_SQL, False),
     (closure_plans.closed_stretches, closure_plans.CLOSED_STRETCHES_SQL, True),
     (closure_plans.closure_share_observed, closure_plans.CLOSURE_SHARE_OBSERVED_SQL, True),
+    (closure_plans.closure_share_per_stretch, closure_plans.CLOSURE_SHARE_PER_STRETCH_SQL, True),
     (closure_plans.closure_pct_distinct, closure_plans.CLOSURE_PCT_DISTINCT_SQL, False),
     (closure_plans.closure_pct_nested, closure_plans.CLOSURE_PCT_NESTED_SQL, False),
     (closure_plans.closure_pct_join_filter, closure_plans.CLOSURE_PCT_JOIN_FILTER_SQL, False),

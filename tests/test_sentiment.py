@@ -10,6 +10,7 @@ CASES = [
     (plans.labeled_comments, plans.LABELED_COMMENTS_SQL),
     (plans.binary_labels, plans.BINARY_LABELS_SQL),
     (plans.sarcasm_quote_filter, plans.SARCASM_QUOTE_FILTER_SQL),
+    (plans.sarcasm_or_quote_filter, plans.SARCASM_OR_QUOTE_FILTER_SQL),
     (plans.valid_state_filter, plans.VALID_STATE_FILTER_SQL),
     (plans.comment_story_join, plans.COMMENT_STORY_JOIN_SQL),
 ]
