@@ -24,14 +24,14 @@ def strip_symbols(df: DataFrame, col: str = "body", id_col: str = "id") -> DataF
     return df.select(id_col, tx.strip_symbols(tx.strip_links(col)).alias("text"))
 
 
-def tokenize_text(df: DataFrame, col: str = "body", id_col: str = "id") -> DataFrame:
+def tokenize_text(df: DataFrame, col: str = "body", id_col: str = "id", mode: str = "standard") -> DataFrame:
     """``id, tokens``: lower-cased tokens with clause marks split off."""
-    return df.select(id_col, tx.comment_tokens(col).alias("tokens"))
+    return df.select(id_col, tx.comment_tokens(col, mode).alias("tokens"))
 
 
-def with_ngrams(df: DataFrame, col: str = "body") -> DataFrame:
+def with_ngrams(df: DataFrame, col: str = "body", mode: str = "standard") -> DataFrame:
     """Add ``tokens`` and ``ngram_1..3`` columns for the text in ``col``."""
-    tokens = df.withColumn("tokens", tx.comment_tokens(col))
+    tokens = df.withColumn("tokens", tx.comment_tokens(col, mode))
     return tokens.select(
         "*", *[tx.clause_ngrams("tokens", n).alias(f"ngram_{n}") for n in (1, 2, 3)])
 
@@ -43,9 +43,9 @@ def clause_ngrams(df: DataFrame, col: str = "body", id_col: str = "id") -> DataF
     return grams.select(id_col, F.inline(levels))
 
 
-def sanitize_columns(df: DataFrame, col: str = "body") -> DataFrame:
+def sanitize_columns(df: DataFrame, col: str = "body", mode: str = "standard") -> DataFrame:
     """Add ``parsed_text, unigrams, bigrams, trigrams`` (space-joined strings)."""
-    grams = with_ngrams(df, col)
+    grams = with_ngrams(df, col, mode)
     return grams.select(
         *df.columns,
         F.array_join("tokens", " ").alias("parsed_text"),
@@ -54,22 +54,26 @@ def sanitize_columns(df: DataFrame, col: str = "body") -> DataFrame:
         F.array_join("ngram_3", " ").alias("trigrams"))
 
 
-def sanitize_text(df: DataFrame, col: str = "body", id_col: str = "id") -> DataFrame:
+def sanitize_text(df: DataFrame, col: str = "body", id_col: str = "id", mode: str = "standard") -> DataFrame:
     """``id, parsed_text, unigrams, bigrams, trigrams``."""
-    return sanitize_columns(df.select(id_col, col), col).drop(col)
+    return sanitize_columns(df.select(id_col, col), col, mode).drop(col)
 
 
-def ngram_feature_column(sanitized: DataFrame) -> F.Column:
-    """Unigrams, then bigrams, then trigrams as one list; an empty level adds ''."""
-    return F.concat(F.split("unigrams", " "), F.split("bigrams", " "), F.split("trigrams", " "))
+def ngram_feature_column(mode: str = "standard") -> F.Column:
+    """Unigrams, then bigrams, then trigrams as one list.
 
+    Splitting an empty level gives one '' item; ``mode='clean'`` leaves those out.
+    """
+    features = F.concat(F.split("unigrams", " "), F.split("bigrams", " "), F.split("trigrams", " "))
+    return F.array_remove(features, "") if mode == "clean" else features
 
-def with_features(df: DataFrame, col: str = "body") -> DataFrame:
+
+def with_features(df: DataFrame, col: str = "body", mode: str = "standard") -> DataFrame:
     """Add a ``features`` array (the n-gram features of ``col``) to every row."""
-    sanitized = sanitize_columns(df, col)
-    return sanitized.select(*df.columns, ngram_feature_column(sanitized).alias("features"))
+    sanitized = sanitize_columns(df, col, mode)
+    return sanitized.select(*df.columns, ngram_feature_column(mode).alias("features"))
 
 
-def ngram_features(df: DataFrame, col: str = "body", id_col: str = "id") -> DataFrame:
+def ngram_features(df: DataFrame, col: str = "body", id_col: str = "id", mode: str = "standard") -> DataFrame:
     """``id, features``."""
-    return with_features(df.select(id_col, col), col).select(id_col, "features")
+    return with_features(df.select(id_col, col), col, mode).select(id_col, "features")

@@ -69,3 +69,14 @@ def test_cleaning_runs_once_per_row_and_without_python(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # The long symbol pass appears once: the token array is projected before the n-gram lambdas read it.
     assert plan.count("regexp_replace") <= 20
+
+
+def test_clean_mode_splits_line_breaks_and_final_marks(spark):
+    # Made-up comment bodies.
+    df = spark.createDataFrame([("1", "a\nb\tc"), ("2", "It works."), ("3", "")], "id string, body string")
+    tokens = {r.id: r.tokens for r in ops.tokenize_text(df, mode="clean").collect()}
+    assert tokens == {"1": ["a", "b", "c"], "2": ["it", "works", "."], "3": []}
+    feats = {r.id: r.features for r in ops.ngram_features(df, mode="clean").collect()}
+    assert feats["3"] == [] and feats["2"] == ["it", "works", "it_works"]
+    standard = {r.id: r.tokens for r in ops.tokenize_text(df).collect()}
+    assert standard["1"] == ["a\nb\tc"] and standard["2"] == ["it", "works."]
