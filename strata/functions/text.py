@@ -122,23 +122,25 @@ def is_mark_token(token: Column) -> Column:
     return token.isin(list(MARKS))
 
 
-def clause_ngrams(tokens: Column | str, n: int) -> Column:
-    """Runs of ``n`` adjacent tokens with no mark token among them, joined by ``_``.
+def mark_gaps(tokens: Column | str) -> Column:
+    """The token list with every mark token replaced by null."""
+    return F.transform(_col(tokens), lambda t: F.when(~is_mark_token(t), t))
 
-    ``tokens`` should be a column computed in an earlier projection: the
-    expression reads it once per position.
-    """
-    arr = _col(tokens)
 
-    def at(x: Column, i: Column) -> Column:
-        parts = [x] + [F.get(arr, i + k) for k in range(1, n)]
-        usable = None
-        for part in parts:
-            ok = part.isNotNull() & ~is_mark_token(part)
-            usable = ok if usable is None else usable & ok
-        return F.when(usable, F.concat_ws("_", *parts))
+def clause_ngrams(gapped: Column | str, n: int) -> Column:
+    """Runs of ``n`` adjacent tokens with no mark token among them, joined by ``_``.
 
-    return F.filter(F.transform(arr, at), lambda g: g.isNotNull())
+    ``gapped`` is :func:`mark_gaps` of the token list, computed in an earlier
+    projection.  Each level zips the list with itself shifted by one more place;
+    ``concat`` yields null as soon as a part is a mark (null) or past the end, and
+    ``array_compact`` drops those, so no run crosses a mark.
+    """
+    arr = _col(gapped)
+    grams = arr
+    for k in range(1, n):
+        grams = F.zip_with(grams, F.slice(arr, k + 1, F.size(arr)),
+                           lambda left, right: F.concat(left, F.lit("_"), right))
+    return F.array_compact(grams)
 
 
 def search_terms(text: Column | str) -> Column:

@@ -2,8 +2,9 @@
 
 Every step is a native expression (regex passes, array filters, higher-order
 transforms), so cleaning runs in the JVM without a Python worker.  The token
-array is computed in its own projection before the n-gram expressions read it,
-so the regex chain runs once per row.
+array, and the same array with marks as nulls, are each computed in their own
+projection before the n-gram expressions read them, so the regex chain runs once
+per row.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ def tokenize_text(df: DataFrame, col: str = "body", id_col: str = "id", mode: st
 def with_ngrams(df: DataFrame, col: str = "body", mode: str = "standard") -> DataFrame:
     """Add ``tokens`` and ``ngram_1..3`` columns for the text in ``col``."""
     tokens = df.withColumn("tokens", tx.comment_tokens(col, mode))
-    return tokens.select(
-        "*", *[tx.clause_ngrams("tokens", n).alias(f"ngram_{n}") for n in (1, 2, 3)])
+    gapped = tokens.withColumn("_gapped", tx.mark_gaps("tokens"))
+    return gapped.select(
+        *tokens.columns, *[tx.clause_ngrams("_gapped", n).alias(f"ngram_{n}") for n in (1, 2, 3)])
 
 
 def clause_ngrams(df: DataFrame, col: str = "body", id_col: str = "id") -> DataFrame:
