@@ -60,6 +60,34 @@ MARK_RULES = (
 )
 
 
+# The same passes written so that each match attempt starts only at the first
+# character of a run, with possessive repeats where giving characters back can
+# never help.  They replace exactly the same text as the rules above, but in time
+# linear in the length of a run of spaces, symbols, hyphens or brackets, where
+# the plain forms retry every position of a run and take quadratic time.
+FAST_LINK_RULES = (
+    (r"(\[[^\]\[]*+\])\(https?://[^)]*+\)", "$1"),
+    (r"https?://[^ ]*", ""),
+    (r"www\.[^ ]*", ""),
+    (r"(\[[^\]\[]*+\])\(/[^/]*+/[^ /]*/?\)", "$1"),
+)
+
+FAST_SYMBOL_RULES = (
+    (f"(?<!{GAP}){GAP} *+{SYMBOL}{GAP}++", " "),
+    (f"(?<!{GAP}){GAP}{GAP}*{SYMBOL}", " "),
+    (f"{SYMBOL}+{GAP}+", " "),
+    (f"({MARK}){SYMBOL}++({MARK})", "$1$2"),
+    (f"({MARK}){SYMBOL}", "$1"),
+    (f"(?<!{SYMBOL}){SYMBOL}++({MARK})", "$1"),
+    (f"(?<!{GAP}){GAP}++-{GAP}++", " "),
+    (f"(?<!{GAP}){GAP}++-", " "),
+    (f"-{GAP}++", " "),
+    (f"({MARK})-++({MARK})", "$1$2"),
+    (f"({MARK})-+", "$1"),
+    (f"(?<!-)-++({MARK})", "$1"),
+)
+
+
 def _apply(c: Column, rules) -> Column:
     for pattern, repl in rules:
         c = F.regexp_replace(c, pattern, repl)
@@ -78,7 +106,7 @@ def strip_links(text: Column | str) -> Column:
     c = _col(text)
     c = F.replace(c, F.lit("\\n"), F.lit(" "))
     c = F.replace(c, F.lit("\\t"), F.lit(" "))
-    return _apply(c, LINK_RULES)
+    return _apply(c, FAST_LINK_RULES)
 
 
 def strip_symbols(text: Column | str) -> Column:
@@ -88,7 +116,7 @@ def strip_symbols(text: Column | str) -> Column:
     mark disappear, and the same two steps then apply to single hyphens, so a
     symbol or hyphen inside a word (``can't``, ``re-run``) stays.
     """
-    return _apply(_col(text), SYMBOL_RULES)
+    return _apply(_col(text), FAST_SYMBOL_RULES)
 
 
 def split_marks(text: Column | str) -> Column:
