@@ -35,6 +35,13 @@ def _minutes(start_us: int, end_us: int) -> int:
 
 
 def pair_events(key, batches, state):
+    """Per-key state function.
+
+    The state keeps each distinct start time with its number of copies and
+    whether it has paired, and each distinct end time with its number of copies,
+    so repeated records grow the counts, not the state.  Every pair of a start row
+    and an end row still gives its own output row.
+    """
     trip_id, user_id = key
     if trip_id is None and user_id is None:
         for _ in batches:
@@ -44,27 +51,32 @@ def pair_events(key, batches, state):
     if state.exists:
         open_trips = json.loads(state.get[0])
     else:
-        open_trips = {"starts": [], "paired": [], "ends": []}
-    starts, paired, ends = open_trips["starts"], open_trips["paired"], open_trips["ends"]
+        open_trips = {"starts": {}, "ends": {}}
+    starts, ends = open_trips["starts"], open_trips["ends"]
     if state.hasTimedOut:
-        out += [(trip_id, user_id, 1440) for s, p in zip(starts, paired) if not p]
+        for entry in starts.values():
+            if not entry[1]:
+                out += [(trip_id, user_id, 1440)] * entry[0]
         state.remove()
     else:
         for pdf in batches:
             for kind, t in zip(pdf["kind"].tolist(), pdf["t_us"].tolist()):
                 if kind == START:
-                    hits = [e for e in ends if e <= t + DAY_US]
-                    out += [(trip_id, user_id, _minutes(t, e)) for e in hits]
-                    starts.append(t)
-                    paired.append(bool(hits))
+                    entry = starts.setdefault(str(t), [0, False])
+                    entry[0] += 1
+                    for e, n_end in ends.items():
+                        if int(e) <= t + DAY_US:
+                            out += [(trip_id, user_id, _minutes(t, int(e)))] * n_end
+                            entry[1] = True
                 elif kind == END:
-                    for i, s in enumerate(starts):
-                        if t <= s + DAY_US:
-                            out.append((trip_id, user_id, _minutes(s, t)))
-                            paired[i] = True
-                    ends.append(t)
-        if starts or ends:
-            latest_ms = max(starts + ends) // 1000
+                    ends[str(t)] = ends.get(str(t), 0) + 1
+                    for s_key, entry in starts.items():
+                        if t <= int(s_key) + DAY_US:
+                            out += [(trip_id, user_id, _minutes(int(s_key), t))] * entry[0]
+                            entry[1] = True
+        times = [int(x) for x in list(starts) + list(ends)]
+        if times:
+            latest_ms = max(times) // 1000
             state.update((json.dumps(open_trips),))
             state.setTimeoutTimestamp(max(latest_ms + DAY_US // 1000, state.getCurrentWatermarkMs() + 1))
     if out:
