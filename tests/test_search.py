@@ -100,3 +100,31 @@ def test_and_hits_are_a_subset_of_or_hits(spark, sf001):
     a = {r.song_id for r in plans.search_and(spark, sf001, "love the night").collect()}
     o = {r.song_id for r in plans.search_or(spark, sf001, "love the night").collect()}
     assert a <= o and o
+
+
+def test_written_index_is_clustered_by_term(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from strata.session import fresh_path
+    from strata.sources.tables import read_table
+    songs = read_table(spark, sf001, "songs")
+    # Small inputs are otherwise merged into one file by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        index = plans.build_search_index(spark, songs, fresh_path(spark, "index"), "v-test")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    folder = index.weights.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    ranges = []
+    for path in sorted(glob.glob(f"{folder}/*.parquet")):
+        tokens = pq.read_table(path, columns=["token"]).column("token").to_pylist()
+        if tokens:
+            assert tokens == sorted(tokens)
+            ranges.append((tokens[0], tokens[-1]))
+    ranges.sort()
+    assert len(ranges) > 1
+    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        assert hi <= lo
+    assert index.weights.count() == plans.search_index_build(spark, sf001).count()
