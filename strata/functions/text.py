@@ -61,8 +61,9 @@ MARK_RULES = (
 
 
 # The same passes written so that each match attempt starts only at the first
-# character of a run, with possessive repeats where giving characters back can
-# never help.  They replace exactly the same text as the rules above, but in time
+# character of a run (the class is tested first, then a look back checks that
+# the previous character is outside the run), with possessive repeats where
+# giving characters back can never help.  They replace exactly the same text as the rules above, but in time
 # linear in the length of a run of spaces, symbols, hyphens or brackets, where
 # the plain forms retry every position of a run and take quadratic time.
 FAST_LINK_RULES = (
@@ -73,18 +74,18 @@ FAST_LINK_RULES = (
 )
 
 FAST_SYMBOL_RULES = (
-    (f"(?<!{GAP}){GAP} *+{SYMBOL}{GAP}++", " "),
-    (f"(?<!{GAP}){GAP}{GAP}*{SYMBOL}", " "),
+    (f"{GAP}(?<!{GAP}{GAP}) *+{SYMBOL}{GAP}++", " "),
+    (f"{GAP}(?<!{GAP}{GAP}){GAP}*{SYMBOL}", " "),
     (f"{SYMBOL}+{GAP}+", " "),
     (f"({MARK}){SYMBOL}++({MARK})", "$1$2"),
     (f"({MARK}){SYMBOL}", "$1"),
-    (f"(?<!{SYMBOL}){SYMBOL}++({MARK})", "$1"),
-    (f"(?<!{GAP}){GAP}++-{GAP}++", " "),
-    (f"(?<!{GAP}){GAP}++-", " "),
+    (f"{SYMBOL}(?<!{SYMBOL}{SYMBOL}){SYMBOL}*+({MARK})", "$1"),
+    (f"{GAP}(?<!{GAP}{GAP}){GAP}*+-{GAP}++", " "),
+    (f"{GAP}(?<!{GAP}{GAP}){GAP}*+-", " "),
     (f"-{GAP}++", " "),
     (f"({MARK})-++({MARK})", "$1$2"),
     (f"({MARK})-+", "$1"),
-    (f"(?<!-)-++({MARK})", "$1"),
+    (f"-(?<!--)-*+({MARK})", "$1"),
 )
 
 
