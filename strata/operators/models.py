@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import sentiment
@@ -164,3 +166,29 @@ def scoring_rows(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """Comment-story rows to score, with their features (an empty list for a null body)."""
     rows = with_features(sentiment.comment_story_rows(comments, submissions), "body")
     return rows.withColumn("features", F.coalesce("features", F.array().cast("array<string>")))
+
+
+@dataclass
+class FittedModels:
+    vectorizer: CountVectorizerModel
+    unit: PipelineModel
+    training: DataFrame
+
+
+def fit_models(training: DataFrame) -> FittedModels:
+    """Vocabulary on all training rows, then both classifiers on the 'train' half."""
+    # Labelled rows are few next to the comments they came from; keep them for the
+    # several passes that fitting and evaluation make.
+    training = training.cache()
+    vectorizer = fit_count_vectorizer(training)
+    unit = train_unit(training.where(F.col("half") == "train"), vectorizer)
+    return FittedModels(vectorizer, unit, training)
+
+
+def evaluate_held_out(spark: SparkSession, fitted: FittedModels) -> DataFrame:
+    """``target, n_train, auc_test`` for both classifiers."""
+    train = fitted.training.where(F.col("half") == "train")
+    test = score(fitted.unit, fitted.training.where(F.col("half") == "test"))
+    n_train = train.count()
+    rows = [(t, n_train, roc_auc(test, s, t)) for t, s in (("poslabel", "p_pos"), ("neglabel", "p_neg"))]
+    return spark.createDataFrame(rows, "target string, n_train long, auc_test double")

@@ -1,38 +1,24 @@
-"""Sentiment model jobs: vocabulary, count vectors, split, training, validation, scoring."""
+"""Sentiment model jobs: vocabulary, count vectors, split, training, validation, scoring.
 
-from __future__ import annotations
+They share the fingerprinted stages of the sentiment job, so the training rows and
+the model unit are built once per set of inputs and settings and then reused.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import models as ops
-from strata.operators.models import scoring_rows, training_rows
+from strata.operators.models import FittedModels, evaluate_held_out, fit_models, scoring_rows, training_rows
+from strata.plans.sentiment_job import stages_for
 from strata.plans.sentiment import PASSES_SQL, STORY_ID_SQL
 from strata.plans.text import FEATURED_COMMENTS_SQL
-from strata.session import fresh_path
 from strata.sources import model_store
 from strata.sources.tables import read_table
 
-@dataclass
-class FittedModels:
-    vectorizer: CountVectorizerModel
-    unit: PipelineModel
-    training: DataFrame
-
-
-def fit_models(training: DataFrame) -> FittedModels:
-    """Vocabulary on all training rows, then both classifiers on the 'train' half."""
-    # Labelled rows are few next to the comments they came from; keep them for the
-    # several passes that fitting and evaluation make.
-    training = training.cache()
-    vectorizer = ops.fit_count_vectorizer(training)
-    unit = ops.train_unit(training.where(F.col("half") == "train"), vectorizer)
-    return FittedModels(vectorizer, unit, training)
-
+# Re-exported for callers that fit their own models from training rows.
+__all__ = ["FittedModels", "evaluate_held_out", "fit_models", "scoring_rows", "training_rows"]
 
 def _inputs(spark: SparkSession, tables_dir: str):
     return (read_table(spark, tables_dir, "comments"), read_table(spark, tables_dir, "submissions"),
@@ -41,43 +27,34 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """N-gram items found in at least ten training rows."""
-    comments, _, labels = _inputs(spark, tables_dir)
-    return ops.vocabulary(training_rows(comments, labels))
+    return ops.vocabulary(stages_for(spark, tables_dir).training())
 
 
 def count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw vocabulary counts of each comment to score, by term."""
-    comments, submissions, labels = _inputs(spark, tables_dir)
-    vocab = ops.vocabulary(training_rows(comments, labels))
-    return ops.count_vectors(scoring_rows(comments, submissions), vocab)
+    stages = stages_for(spark, tables_dir)
+    copies = stages.copies()
+    vocab = ops.vocabulary(stages.training())
+    return ops.count_vectors(scoring_rows(copies["comments"], copies["submissions"]), vocab)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows with their repeatable half."""
-    comments, _, labels = _inputs(spark, tables_dir)
-    return training_rows(comments, labels).select("id", "label", "poslabel", "neglabel", "half")
-
-
-def evaluate_held_out(spark: SparkSession, fitted: FittedModels) -> DataFrame:
-    """``target, n_train, auc_test`` for both classifiers."""
-    train = fitted.training.where(F.col("half") == "train")
-    test = ops.score(fitted.unit, fitted.training.where(F.col("half") == "test"))
-    n_train = train.count()
-    rows = [(t, n_train, ops.roc_auc(test, s, t)) for t, s in (("poslabel", "p_pos"), ("neglabel", "p_neg"))]
-    return spark.createDataFrame(rows, "target string, n_train long, auc_test double")
+    return stages_for(spark, tables_dir).training().select("id", "label", "poslabel", "neglabel", "half")
 
 
 def train_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit both classifiers and report held-out AUC."""
-    comments, _, labels = _inputs(spark, tables_dir)
-    return evaluate_held_out(spark, fit_models(training_rows(comments, labels)))
+    """Fit (or reuse) both classifiers and report their held-out AUC."""
+    metrics = stages_for(spark, tables_dir).metrics()
+    rows = [(t, metrics["n_train"], metrics["auc_test"][t]) for t in ops.TARGETS]
+    return spark.createDataFrame(rows, "target string, n_train long, auc_test double")
 
 
 def cross_validate(spark: SparkSession, tables_dir: str, grid=(ops.REG_PARAM,)) -> DataFrame:
-    """Five-fold search over the penalty for each classifier."""
-    comments, _, labels = _inputs(spark, tables_dir)
-    training = training_rows(comments, labels).cache()
-    vectorizer = ops.fit_count_vectorizer(training)
+    """Five-fold search over the penalty for each classifier, on the fitting half."""
+    stages = stages_for(spark, tables_dir)
+    training = stages.training()
+    vectorizer = stages.model().stages[0]
     fitting = training.where(F.col("half") == "train")
     rows = []
     for target in ops.TARGETS:
@@ -89,19 +66,19 @@ def cross_validate(spark: SparkSession, tables_dir: str, grid=(ops.REG_PARAM,))
 
 def score_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive and negative probabilities of every comment to score."""
-    comments, submissions, labels = _inputs(spark, tables_dir)
-    fitted = fit_models(training_rows(comments, labels))
-    return ops.score(fitted.unit, scoring_rows(comments, submissions)).select("id", "p_pos", "p_neg")
+    stages = stages_for(spark, tables_dir)
+    copies = stages.copies()
+    rows = scoring_rows(copies["comments"], copies["submissions"])
+    return ops.score(stages.model(), rows).select("id", "p_pos", "p_neg")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the model unit, load it back, and score with the loaded unit."""
-    comments, submissions, labels = _inputs(spark, tables_dir)
-    fitted = fit_models(training_rows(comments, labels))
-    path = fresh_path(spark, "models")
-    model_store.save_unit(spark, fitted.unit, path)
-    loaded = model_store.load_unit(spark, path)
-    return ops.score(loaded, scoring_rows(comments, submissions)).select("id", "p_pos", "p_neg")
+    """Score with the model unit loaded back from its saved folder."""
+    stages = stages_for(spark, tables_dir)
+    loaded = model_store.load_unit(spark, stages.model_path())
+    copies = stages.copies()
+    rows = scoring_rows(copies["comments"], copies["submissions"])
+    return ops.score(loaded, rows).select("id", "p_pos", "p_neg")
 
 
 FIT_VOCABULARY_SQL = f"""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import models as model_ops
 from strata.operators import sentiment as ops
-from strata.plans.models import FittedModels, evaluate_held_out, fit_models, scoring_rows, training_rows
+from strata.operators.models import FittedModels, evaluate_held_out, scoring_rows, training_rows
 from strata.session import work_path
 from strata.sources import fs, model_store
 from strata.sources.sinks import write_csv_report
@@ -72,89 +72,153 @@ class JobResult:
     reused: list[str] = field(default_factory=list)
 
 
+class SentimentStages:
+    """The job's stages over one set of inputs and settings, each built at most once.
+
+    Any caller may ask for a single stage (the training rows, the model unit); the
+    stages it depends on are reused when finished or built first.  Model queries and
+    the whole job share one root, so a model trained by one is reused by the others.
+    """
+
+    def __init__(self, spark: SparkSession, inputs: dict[str, str], root: str,
+                 settings: JobSettings = JobSettings()):
+        self.spark, self.inputs, self.settings = spark, inputs, settings
+        self.store = StageStore(spark, root)
+        self.cfg = asdict(settings)
+        self._copies: dict[str, DataFrame] | None = None
+        self._fps: dict[str, str] = {}
+        self._memo: dict[str, object] = {}
+
+    def copies(self) -> dict[str, DataFrame]:
+        if self._copies is None:
+            self._copies = {}
+            for name, cols in INPUT_COLUMNS.items():
+                self._fps[name] = fingerprint("copy", name, cols, fs.source_signature(self.spark, self.inputs[name]))
+                self._copies[name] = self.store.table(
+                    f"copy_{name}", self._fps[name],
+                    lambda n=name, c=cols: self.spark.read.parquet(self.inputs[n]).select(*c))
+        return self._copies
+
+    def fp(self, stage: str) -> str:
+        self.copies()
+        if stage == "training":
+            return fingerprint("training", self._fps["comments"], self._fps["comment_labels"], self.cfg["seed"])
+        if stage == "model":
+            return fingerprint("model", self.fp("training"), self.cfg["min_df"], self.cfg["reg_param"],
+                               self.cfg["max_iter"])
+        if stage == "scored":
+            return fingerprint("scored", self.fp("model"), self._fps["comments"], self._fps["submissions"],
+                               self.cfg["pos_threshold"], self.cfg["neg_threshold"], self.cfg["drop"])
+        if stage == "facts":
+            return fingerprint("facts", self.fp("scored"))
+        if stage == "reports":
+            return fingerprint("reports", self.fp("facts"))
+        raise KeyError(stage)
+
+    def training(self) -> DataFrame:
+        if "training" not in self._memo:
+            c = self.copies()
+            self._memo["training"] = self.store.table(
+                "training", self.fp("training"),
+                lambda: training_rows(c["comments"], c["comment_labels"], self.settings.seed))
+        return self._memo["training"]
+
+    def model_path(self) -> str:
+        if "model_path" not in self._memo:
+            training = self.training()
+            settings = self.settings
+
+            def build_model(folder: str) -> dict:
+                vectorizer = model_ops.fit_count_vectorizer(training, min_df=settings.min_df)
+                unit = model_ops.train_unit(training.where(F.col("half") == "train"), vectorizer,
+                                            settings.reg_param, settings.max_iter)
+                model_store.save_unit(self.spark, unit, folder)
+                held_out = evaluate_held_out(self.spark, FittedModels(vectorizer, unit, training)).collect()
+                return {"auc_test": {r.target: r.auc_test for r in held_out}, "n_train": held_out[0].n_train}
+
+            self._memo["model_path"] = self.store.build_path("model", self.fp("model"), build_model)
+        return self._memo["model_path"]
+
+    def model(self):
+        """The loaded model unit (vocabulary and both classifiers)."""
+        if "model" not in self._memo:
+            self._memo["model"] = model_store.load_unit(self.spark, self.model_path())
+        return self._memo["model"]
+
+    def metrics(self) -> dict:
+        self.model_path()
+        info = self.store.info("model", self.fp("model")) or {}
+        return {k: info[k] for k in ("auc_test", "n_train") if k in info}
+
+    def scored(self) -> DataFrame:
+        if "scored" not in self._memo:
+            c, unit, settings = self.copies(), self.model(), self.settings
+
+            def build_scored() -> DataFrame:
+                rows = scoring_rows(c["comments"], c["submissions"])
+                scored = model_ops.score(unit, rows).drop("features")
+                return ops.threshold_labels(scored, settings.pos_threshold, settings.neg_threshold)
+
+            self._memo["scored"] = self.store.table("scored", self.fp("scored"), build_scored)
+        return self._memo["scored"]
+
+    def facts(self) -> DataFrame:
+        if "facts" not in self._memo:
+            scored = self.scored()
+            self._memo["facts"] = self.store.table("facts", self.fp("facts"), lambda: ops.sentiment_facts(scored))
+        return self._memo["facts"]
+
+    def reports(self) -> dict[str, str]:
+        facts, submissions = self.facts(), self.copies()["submissions"]
+
+        def build_reports(folder: str) -> None:
+            for name, (report, order) in REPORTS.items():
+                write_csv_report(report(facts), f"{folder}/{name}", order)
+            stories = ops.story_sentiment(ops.sentiment_by_submission(facts), submissions)
+            for name, by in (("top_positive", "pos_percent"), ("top_negative", "neg_percent")):
+                write_csv_report(ops.top_stories(stories, by), f"{folder}/{name}",
+                                 [F.col(by).desc(), "submission_id", F.col("title").asc_nulls_last()])
+
+        root = self.store.build_path("reports", self.fp("reports"), build_reports)
+        return {n: f"{root}/{n}" for n in [*REPORTS, "top_positive", "top_negative"]}
+
+
 def run_sentiment_job(spark: SparkSession, inputs: dict[str, str], root: str,
                       settings: JobSettings = JobSettings(), stop_after: str | None = None) -> JobResult:
     """Run (or resume) the job over Parquet ``inputs`` (table name to path) under ``root``."""
-    store = StageStore(spark, root)
-    cfg = asdict(settings)
-
-    def checkpoint(stage: str) -> None:
-        if stop_after == stage:
-            raise JobStopped(stage)
-
-    copies, fps = {}, {}
-    for name, cols in INPUT_COLUMNS.items():
-        fps[name] = fingerprint("copy", name, cols, fs.source_signature(spark, inputs[name]))
-        copies[name] = store.table(f"copy_{name}", fps[name],
-                                   lambda n=name, c=cols: spark.read.parquet(inputs[n]).select(*c))
-    checkpoint("copies")
-
-    fp_training = fingerprint("training", fps["comments"], fps["comment_labels"], cfg["seed"])
-    training = store.table("training", fp_training,
-                           lambda: training_rows(copies["comments"], copies["comment_labels"], settings.seed))
-    checkpoint("training")
-
-    fp_model = fingerprint("model", fp_training, cfg["min_df"], cfg["reg_param"], cfg["max_iter"])
-
-    def build_model(folder: str) -> dict:
-        vectorizer = model_ops.fit_count_vectorizer(training, min_df=settings.min_df)
-        unit = model_ops.train_unit(training.where(F.col("half") == "train"), vectorizer,
-                                    settings.reg_param, settings.max_iter)
-        model_store.save_unit(spark, unit, folder)
-        held_out = evaluate_held_out(spark, FittedModels(vectorizer, unit, training)).collect()
-        return {"auc_test": {r.target: r.auc_test for r in held_out}, "n_train": held_out[0].n_train}
-
-    model_path = store.build_path("model", fp_model, build_model)
-    unit = model_store.load_unit(spark, model_path)
-    checkpoint("model")
-
-    fp_scored = fingerprint("scored", fp_model, fps["comments"], fps["submissions"],
-                            cfg["pos_threshold"], cfg["neg_threshold"], cfg["drop"])
-
-    def build_scored() -> DataFrame:
-        rows = scoring_rows(copies["comments"], copies["submissions"])
-        scored = model_ops.score(unit, rows).drop("features")
-        return ops.threshold_labels(scored, settings.pos_threshold, settings.neg_threshold)
-
-    scored = store.table("scored", fp_scored, build_scored)
-    checkpoint("scored")
-
-    fp_facts = fingerprint("facts", fp_scored)
-    facts = store.table("facts", fp_facts, lambda: ops.sentiment_facts(scored))
-    checkpoint("facts")
-
-    def build_reports(folder: str) -> None:
-        for name, (report, order) in REPORTS.items():
-            write_csv_report(report(facts), f"{folder}/{name}", order)
-        stories = ops.story_sentiment(ops.sentiment_by_submission(facts), copies["submissions"])
-        for name, by in (("top_positive", "pos_percent"), ("top_negative", "neg_percent")):
-            write_csv_report(ops.top_stories(stories, by), f"{folder}/{name}",
-                             [F.col(by).desc(), "submission_id", F.col("title").asc_nulls_last()])
-
-    reports_root = store.build_path("reports", fingerprint("reports", fp_facts), build_reports)
-    checkpoint("reports")
-
-    names = [*REPORTS, "top_positive", "top_negative"]
-    metrics = store.info("model", fp_model) or {}
-    return JobResult(facts, {n: f"{reports_root}/{n}" for n in names},
-                     {k: metrics[k] for k in ("auc_test", "n_train") if k in metrics},
-                     list(store.built), list(store.reused))
-
-
-def _inputs(tables_dir: str) -> dict[str, str]:
+    stages = SentimentStages(spark, inputs, root, settings)
+    steps = (("copies", stages.copies), ("training", stages.training), ("model", stages.model),
+             ("scored", stages.scored), ("facts", stages.facts))
+    for name, step in steps:
+        step()
+        if stop_after == name:
+            raise JobStopped(name)
+    reports = stages.reports()
+    if stop_after == "reports":
+        raise JobStopped("reports")
+    store = stages.store
+    return JobResult(stages.facts(), reports, stages.metrics(), list(store.built), list(store.reused))
+
+
+def job_inputs(tables_dir: str) -> dict[str, str]:
     return {name: table_path(tables_dir, name) for name in INPUT_COLUMNS}
 
 
+def stages_for(spark: SparkSession, tables_dir: str) -> SentimentStages:
+    """The shared stages of the job over the tables in ``tables_dir``."""
+    return SentimentStages(spark, job_inputs(tables_dir), work_path(spark, "sentiment_job"))
+
+
 def sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole job (reusing finished stages) and return its facts."""
-    return run_sentiment_job(spark, _inputs(tables_dir), work_path(spark, "sentiment_job")).facts
+    return run_sentiment_job(spark, job_inputs(tables_dir), work_path(spark, "sentiment_job")).facts
 
 
 def sentiment_job_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the job, then rerun it: the rerun reuses every finished stage and returns the same facts."""
     root = work_path(spark, "sentiment_job")
-    run_sentiment_job(spark, _inputs(tables_dir), root)
-    rerun = run_sentiment_job(spark, _inputs(tables_dir), root)
+    run_sentiment_job(spark, job_inputs(tables_dir), root)
+    rerun = run_sentiment_job(spark, job_inputs(tables_dir), root)
     if rerun.built:
         raise RuntimeError(f"a rerun with unchanged inputs rebuilt {rerun.built}")
     return rerun.facts

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.models import training_rows
-from strata.plans.models import fit_models
+from strata.plans.sentiment_job import stages_for
 from strata.session import fresh_path
 from strata.sources import model_store
 from strata.sources.tables import read_table, stream_table
@@ -22,12 +21,9 @@ def ridership_by_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily sentiment shares of comments read as a stream, scored by a saved model unit."""
+    """Daily sentiment shares of comments read as a stream, scored by the saved model unit."""
     root = fresh_path(spark, "streams", "scoring")
-    fitted = fit_models(training_rows(read_table(spark, tables_dir, "comments"),
-                                      read_table(spark, tables_dir, "comment_labels")))
-    model_store.save_unit(spark, fitted.unit, f"{root}/model")
-    unit = model_store.load_unit(spark, f"{root}/model")
+    unit = model_store.load_unit(spark, stages_for(spark, tables_dir).model_path())
     sink = SnapshotSink(f"{root}/sink")
     scoring.run_daily_shares(stream_table(spark, tables_dir, "comments"),
                              read_table(spark, tables_dir, "submissions"), unit, f"{root}/checkpoint", sink)

@@ -104,7 +104,7 @@ def _facts(result):
 
 
 def test_job_resumes_after_a_stop(spark, sf001):
-    inputs = job._inputs(sf001)
+    inputs = job.job_inputs(sf001)
     clean = job.run_sentiment_job(spark, inputs, fresh_path(spark, "job"))
     assert set(clean.metrics["auc_test"]) == {"poslabel", "neglabel"}
     root = fresh_path(spark, "job")
