@@ -65,11 +65,12 @@ def cross_validate(spark: SparkSession, tables_dir: str, grid=(ops.REG_PARAM,))
 
 
 def score_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Positive and negative probabilities of every comment to score."""
-    stages = stages_for(spark, tables_dir)
-    copies = stages.copies()
-    rows = scoring_rows(copies["comments"], copies["submissions"])
-    return ops.score(stages.model(), rows).select("id", "p_pos", "p_neg")
+    """Positive and negative probabilities of every comment to score.
+
+    These are the job's scored rows, scored once by the saved model unit and kept
+    as a stage.
+    """
+    return stages_for(spark, tables_dir).scored().select("id", "p_pos", "p_neg")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
