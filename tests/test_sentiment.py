@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from strata.operators import reports
 from strata.operators import sentiment as ops
