@@ -16,12 +16,18 @@ longer pair.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+# The state function runs in Python workers, which need not have this package
+# installed; its module is therefore shipped with the function itself.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = "trip_id long, user_id long, trip_length long"
 STATE_SCHEMA = "open_trips string"
 DAY_US = 86_400_000_000
