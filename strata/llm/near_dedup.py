@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.graph import connected_components
 from strata.llm.stages import save
-from strata.llm.words import find_words, hash_windows, hash_words, mix, slabs
+from strata.llm.words import LOWER, find_words, hash_windows, hash_words, mix, slabs
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PCT = 85
@@ -30,7 +30,7 @@ def shingle_sets(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> tuple[
     A text with fewer than ``size`` words has its whole word sequence as its one shingle, a
     text without words has none.
     """
-    words = find_words(texts, lower=True)
+    words = find_words(texts, LOWER)
     hashes, counts = hash_words(words), words.counts()
     windows = hash_windows(hashes, size)
     room = np.maximum(counts - size + 1, 0)

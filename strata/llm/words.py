@@ -14,8 +14,11 @@ import numpy as np
 
 GAP = np.zeros(256, bool)
 GAP[[9, 10, 11, 12, 13, 32]] = True
+# Byte tables applied to texts before their words are found.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# Lower case with every other ASCII character than letters and digits as a gap.
+LETTERS = np.array([c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER], np.uint8)
 
 # Bytes hashed at a time: temporary arrays take about 24 times as much.
 SLICE = 1 << 20
@@ -57,12 +60,12 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
 
-def find_words(texts: Iterable[bytes | None], lower: bool = False) -> Words:
-    """Words of each text; None counts as an empty text.  ``lower`` folds A-Z only."""
+def find_words(texts: Iterable[bytes | None], fold: np.ndarray | None = None) -> Words:
+    """Words of each text, after ``fold`` has replaced its bytes; None counts as an empty text."""
     texts = [t or b"" for t in texts]
     buffer = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
-    if lower:
-        buffer = LOWER[buffer]
+    if fold is not None:
+        buffer = fold[buffer]
     edge = np.flatnonzero(np.diff(GAP[buffer]))
     starts, ends = edge[0::2] + 1, edge[1::2] + 1
     begins = np.cumsum([1, *(len(t) + 1 for t in texts)])
