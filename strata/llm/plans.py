@@ -2,12 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.llm.decontamination import benchmark_leaks
 from strata.llm.near_dedup import near_duplicates
+from strata.llm.packing import pack_documents, read_vocabulary
+from strata.llm.secrets import find_secrets
+from strata.llm.toxicity import fit_toxicity, toxic_passages
 from strata.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every document, and whether it is the one to keep."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a row belongs to the part of the documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from labels of four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~_held_out(5, 0)))
+    return toxic_passages(docs, model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item's place in it."""
+    return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where all of them are."""
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return find_secrets(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), read_vocabulary(tokenizer_dir))
