@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from strata.llm.decontamination import benchmark_leaks
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.packing import pack_documents, read_vocabulary
+from strata.llm.quality import passes, quality_ledger
+from strata.llm.repeated_windows import remove_repeated_windows
 from strata.llm.secrets import find_secrets
 from strata.llm.toxicity import fit_toxicity, toxic_passages
+from strata.llm.warc import assemble_captures, read_records, write_captures
 from strata.sources.tables import read_table
 
 
@@ -54,3 +57,29 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), read_vocabulary(tokenizer_dir))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules measure in every document, and whether the current policy keeps it."""
+    return quality_ledger(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "n_lines", "failed")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str, captured_at: str = "2024-01-01T00:00:00Z") -> DataFrame:
+    """Every page as it comes back from web archives that hold equal payloads once."""
+    folder = write_captures(read_table(spark, tables_dir, "pages"), captured_at)
+    captures = assemble_captures(read_records(spark, folder))
+
+    def page(text: Column) -> Column:
+        return F.regexp_extract(text, r"(\d+|-\d+)", 1).try_cast("long")
+
+    return captures.select(
+        page(F.element_at("metadata", 1).cast("string")).alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
+        page(F.col("response.refers_to")).alias("refers_to"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier document has as well."""
+    return remove_repeated_windows(read_table(spark, tables_dir, "documents"), with_text=False)

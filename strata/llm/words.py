@@ -45,12 +45,14 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BYTE_BASE))
 
 @dataclass
 class Words:
-    """Words of a batch; ``first[i]`` to ``first[i + 1]`` are those of text ``i``."""
+    """Words of a batch; ``first[i]`` to ``first[i + 1]`` are those of text ``i``, whose bytes begin
+    at ``begins[i]`` of ``buffer`` and end one before ``begins[i + 1]``."""
 
     buffer: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    begins: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -69,7 +71,7 @@ def find_words(texts: Iterable[bytes | None], fold: np.ndarray | None = None) ->
     edge = np.flatnonzero(np.diff(GAP[buffer]))
     starts, ends = edge[0::2] + 1, edge[1::2] + 1
     begins = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return Words(buffer, starts, ends, np.searchsorted(starts, begins))
+    return Words(buffer, starts, ends, np.searchsorted(starts, begins), begins)
 
 
 def hash_words(words: Words) -> np.ndarray:
@@ -111,6 +113,12 @@ def window_starts(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return words.first[:-1][text] + within, text
 
 
+def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in a window of ``size`` words that begins at one of ``starts``."""
+    change = np.bincount(starts, minlength=n + size)[:n + size] - np.bincount(starts + size, minlength=n + size)[:n + size]
+    return np.cumsum(change)[:n] > 0
+
+
 def slabs(sizes: Iterable[int], limit: int) -> Iterator[slice]:
     """Consecutive ranges of rows whose sizes add up to at most ``limit`` (one row at least)."""
     begin, total, i = 0, 0, 0
