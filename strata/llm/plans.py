@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import benchmark_leaks
+from strata.llm.mixing import count_tokens, fit_bit_model, score_texts
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.packing import pack_documents, read_vocabulary
 from strata.llm.quality import passes, quality_ledger
+from strata.llm.repeated_bytes import remove_repeated_bytes
 from strata.llm.repeated_windows import remove_repeated_windows
 from strata.llm.secrets import find_secrets
 from strata.llm.toxicity import fit_toxicity, toxic_passages
@@ -83,3 +85,17 @@ def archived_pages(spark: SparkSession, tables_dir: str, captured_at: str = "202
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 13-word passages that an earlier document has as well."""
     return remove_repeated_windows(read_table(spark, tables_dir, "documents"), with_text=False)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model of six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    counts = count_tokens(docs.where(~_held_out(7, 2)))
+    return score_texts(docs, counts, fit_bit_model(counts)).select(
+        "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(counts.total).cast("long").alias("train_tokens"),
+        "base_score", "score", "n_bytes")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once."""
+    return remove_repeated_bytes(read_table(spark, tables_dir, "documents"), with_text=False)

@@ -25,67 +25,79 @@ def _windows(texts: list[bytes | None], size: int):
     return words, starts, owner, hash_windows(hash_words(words), size)[starts] if len(starts) else np.empty(0, np.uint64)
 
 
+HASH_ROWS = "part long, docs binary, counts binary, hashes binary"
+
+
+def hash_rows(hashes: np.ndarray, owner: np.ndarray, ids: np.ndarray, parts: int) -> pd.DataFrame:
+    """``hashes`` of the texts ``owner`` (ascending, numbers into ``ids``): one row of packed bytes for
+    each of ``parts`` ranges of hashes."""
+    part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part, kind="stable")  # keeps the texts in order
+    hashes, owner, ends = hashes[order], owner[order], np.cumsum(np.bincount(part, minlength=parts))
+    rows = []
+    for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
+        if b > a:
+            docs, counts = np.unique(owner[a:b], return_counts=True)
+            rows.append((p, ids[docs].tobytes(), counts.astype(np.int32).tobytes(), hashes[a:b].tobytes()))
+    return pd.DataFrame(rows, columns=["part", "docs", "counts", "hashes"])
+
+
 def _deal(size: int, parts: int):
-    """One row for each slab of texts and each range of hashes: the distinct hashes of each document."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids = list(batch["text"]), batch["doc_id"].to_numpy(np.int64)
             for slab in slabs(map(len, texts), SLAB_BYTES):
                 _, _, owner, hashes = _windows(texts[slab], size)
-                part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                order = np.argsort(part, kind="stable")  # keeps the documents in order
-                hashes, owner, ends = hashes[order], owner[order], np.cumsum(np.bincount(part, minlength=parts))
-                rows = []
-                for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
-                    docs, counts = np.unique(owner[a:b], return_counts=True)
-                    if b > a:
-                        rows.append((p, ids[slab][docs].tobytes(), counts.astype(np.int32).tobytes(), hashes[a:b].tobytes()))
-                yield pd.DataFrame(rows, columns=["part", "docs", "counts", "hashes"])
+                yield hash_rows(hashes, owner, ids[slab], parts)
     return deal
 
 
-def _join(values: pd.Series, kind) -> np.ndarray:
+def joined(values: pd.Series, kind) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind)
 
 
-def _find_repeats(buckets: int):
-    """The windows of one range of hashes that also start in a document with a smaller id."""
+def find_repeats(buckets: int, anywhere: bool = False, plain: bool = False):
+    """The windows of one range of hashes that also start in a text with a smaller id, or anywhere else.
+
+    They come as marks, one row for each bucket of texts; ``plain`` ids are dealt out as they are.
+    """
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = _join(rows["hashes"], np.uint64)
-        docs = np.repeat(_join(rows["docs"], np.int64), _join(rows["counts"], np.int32))
+        hashes = joined(rows["hashes"], np.uint64)
+        docs = np.repeat(joined(rows["docs"], np.int64), joined(rows["counts"], np.int32))
         order = np.lexsort((docs, hashes))
         hashes, docs = hashes[order], docs[order]
         new = np.ones(len(hashes), bool)
         new[1:] = hashes[1:] != hashes[:-1]
-        later = docs > docs[np.flatnonzero(new)][np.cumsum(new) - 1]
+        group = np.cumsum(new) - 1
+        later = np.bincount(group)[group] > 1 if anywhere else docs > docs[np.flatnonzero(new)][group]
         hashes, docs = hashes[later], docs[later]
-        bucket = _bucket(docs, buckets)
+        bucket = docs % buckets if plain else bucket_of(docs, buckets)
         order = np.argsort(bucket, kind="stable")
         hashes, docs, ends = hashes[order], docs[order], np.cumsum(np.bincount(bucket, minlength=buckets))
         # A hash is needed within its document only.
-        marks = _mark(hashes, docs)
+        marks = marks_of(hashes, docs)
         return pd.DataFrame([(b, marks[a:e].tobytes()) for b, (a, e) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if e > a],
                             columns=["bucket", "marks"])
     return find
 
 
-def _bucket(docs: np.ndarray, buckets: int) -> np.ndarray:
+def bucket_of(docs: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _mark(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+def marks_of(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return hashes ^ mix(docs.view(np.uint64) + np.uint64(1))
 
 
 def _cut(size: int):
     def cut(key, docs: pd.DataFrame, repeats: pd.DataFrame) -> pd.DataFrame:
-        repeated, out = np.unique(_join(repeats["marks"], np.uint64)), []
+        repeated, out = np.unique(joined(repeats["marks"], np.uint64)), []
         every = list(docs["text"])
         for slab in slabs((len(t or b"") for t in every), SLAB_BYTES):
             rows = docs.iloc[slab]
             words, starts, owner, hashes = _windows(every[slab], size)
             ids = rows["doc_id"].fillna(0).to_numpy(np.int64)
-            hit = np.isin(_mark(hashes, ids[owner]), repeated) & rows["doc_id"].notna().to_numpy()[owner]
+            hit = np.isin(marks_of(hashes, ids[owner]), repeated) & rows["doc_id"].notna().to_numpy()[owner]
             gone = covered(starts[hit], size, len(words.starts))
             for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
                 kept = (every[slab][i] or b"").split()
@@ -117,13 +129,13 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, with_text
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, buckets = total // COUNT_BYTES + 1, total // CUT_BYTES + 1
     dealt = docs.where("doc_id is not null and text is not null").mapInPandas(
-        _deal(size, parts), "part long, docs binary, counts binary, hashes binary")
-    repeats = dealt.groupBy("part").applyInPandas(_find_repeats(buckets), "bucket long, marks binary")
+        _deal(size, parts), HASH_ROWS)
+    repeats = dealt.groupBy("part").applyInPandas(find_repeats(buckets), "bucket long, marks binary")
 
     @F.pandas_udf("long")
     def bucket(ids: pd.Series) -> pd.Series:
         # Rows without an id are spread by their place in the batch.
-        return pd.Series(_bucket(ids.where(ids.notna(), pd.Series(range(len(ids)))).to_numpy(np.int64), buckets))
+        return pd.Series(bucket_of(ids.where(ids.notna(), pd.Series(range(len(ids)))).to_numpy(np.int64), buckets))
 
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string"
     cut = docs.withColumn("bucket", bucket("doc_id")).groupBy("bucket").cogroup(repeats.groupBy("bucket"))
