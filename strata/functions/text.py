@@ -67,7 +67,8 @@ MARK_RULES = (
 # linear in the length of a run of spaces, symbols, hyphens or brackets, where
 # the plain forms retry every position of a run and take quadratic time.
 FAST_LINK_RULES = (
-    (r"(\[[^\]\[]*+\])\(https?://[^)]*+\)", "$1"),
+    # A target that is never closed is matched to the end and put back, so it is read only once.
+    (r"(\[[^\]\[]*+\])(?:\(https?://[^)]*+\)|(\(https?://[^)]*+)\z)", "$1$2"),
     (r"https?://[^ ]*", ""),
     (r"www\.[^ ]*", ""),
     (r"(\[[^\]\[]*+\])\(/[^/]*+/[^ /]*/?\)", "$1"),

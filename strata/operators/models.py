@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import sentiment
@@ -79,25 +79,9 @@ def assign_halves(rows: DataFrame, weights=(0.5, 0.5), seed: int = 0, id_col: st
     return rows.withColumn("half", F.when(u < share, F.lit("train")).otherwise(F.lit("test")))
 
 
-def deal_folds(rows: DataFrame, class_col: str, k: int = 5, seed: int = 0,
-               id_col: str = "id", buckets: int = 64) -> DataFrame:
-    """Add ``fold``: each class's rows dealt round-robin over ``k`` folds.
-
-    Rows are ordered by a hash of their id within each class.  The ranks come from
-    row numbers inside (class, hash bucket) groups plus bucket offsets from a small
-    per-bucket count table, so no class is ever gathered into one task.
-    """
-    h = F.xxhash64(F.lit(seed), F.col(id_col))
-    keyed = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
-    sizes = keyed.groupBy(class_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (class, bucket): at most classes * buckets rows in this window.
-    offsets = sizes.withColumn(
-        "_off", F.sum("_n").over(Window.partitionBy(class_col).orderBy("_b")) - F.col("_n"))
-    ranked = keyed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(class_col, "_b").orderBy("_h", id_col)))
-    dealt = ranked.join(F.broadcast(offsets.select(class_col, "_b", "_off")), [class_col, "_b"])
-    return dealt.withColumn("fold", F.pmod(F.col("_off") + F.col("_rn") - 1, F.lit(k)).cast("int")) \
-        .drop("_h", "_b", "_rn", "_off")
+def deal_folds(rows: DataFrame, k: int = 5, seed: int = 0, id_col: str = "id") -> DataFrame:
+    """Add ``fold``, a fixed function of the seed and the row id, so that copies of a row stay together."""
+    return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), F.col(id_col)), F.lit(k)).cast("int"))
 
 
 def fit_count_vectorizer(rows: DataFrame, features_col: str = "features", min_df: int = MIN_DF) -> CountVectorizerModel:
@@ -134,12 +118,12 @@ def score(unit: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def cross_validate(train_rows: DataFrame, vectorizer: CountVectorizerModel, target: str,
                    grid=(REG_PARAM,), folds: int = 5, seed: int = 0, max_iter: int = MAX_ITER):
-    """k-fold search over ``regParam`` with class-dealt folds; returns (mean AUCs, refitted best)."""
-    counted = deal_folds(vectorizer.transform(train_rows), target, folds, seed).cache()
+    """k-fold search over ``regParam`` with folds by row id; returns (mean AUCs, refitted best)."""
+    counted = deal_folds(vectorizer.transform(train_rows), folds, seed).cache()
     lr = _classifier(target, max_iter=max_iter)
     params = ParamGridBuilder().addGrid(lr.regParam, list(grid)).build()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=lr.getRawPredictionCol(), labelCol=target,
-                                              metricName="areaUnderROC")
+                                              metricName="areaUnderROC", numBins=0)
     # The fold fits are independent jobs, so they are submitted concurrently.
     cv = CrossValidator(estimator=lr, estimatorParamMaps=params, evaluator=evaluator,
                         foldCol="fold", numFolds=folds, parallelism=folds)
@@ -162,9 +146,12 @@ def training_rows(comments: DataFrame, labels: DataFrame, seed: int = SPLIT_SEED
         "id", "label", "poslabel", "neglabel", "features", "half")
 
 
-def scoring_rows(comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Comment-story rows to score, with their features (an empty list for a null body)."""
-    rows = with_features(sentiment.comment_story_rows(comments, submissions), "body")
+def scoring_rows(comments: DataFrame, submissions: DataFrame, drop: str = "both") -> DataFrame:
+    """Comment-story rows to score, with their features (an empty list for a null body).
+
+    ``drop`` is that of the sarcasm-quote filter.
+    """
+    rows = with_features(sentiment.comment_story_rows(comments, submissions, drop), "body")
     return rows.withColumn("features", F.coalesce("features", F.array().cast("array<string>")))
 
 

@@ -63,11 +63,15 @@ def mvd_missing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 [["subreddit"], ["author_flair_text"]])
 
 
-def typed_tables(spark: SparkSession, tables_dir: str, namespace: str = "search") -> DataFrame:
-    """Create the search namespace and tables if absent, load artists and songs, describe them."""
-    catalog.typed_tables(spark, namespace, fresh_path(spark, "catalog", namespace))
-    catalog.load_table(spark, f"{namespace}.artist", read_table(spark, tables_dir, "artists"))
-    catalog.load_table(spark, f"{namespace}.song", read_table(spark, tables_dir, "songs"))
+def typed_tables(spark: SparkSession, tables_dir: str, namespace: str = "search", replace: bool = False) -> DataFrame:
+    """Create the search namespace and tables if absent, load artists and songs into new ones, describe them.
+
+    Tables that exist keep their rows unless ``replace`` is set.
+    """
+    created = catalog.typed_tables(spark, namespace, fresh_path(spark, "catalog", namespace), replace=replace)
+    for table, source in (("artist", "artists"), ("song", "songs")):
+        if table in created:
+            catalog.load_table(spark, f"{namespace}.{table}", read_table(spark, tables_dir, source))
     return catalog.describe_tables(spark, namespace)
 
 

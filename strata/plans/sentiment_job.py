@@ -107,7 +107,7 @@ class SentimentStages:
             return fingerprint("model", self.fp("training"), self.cfg["min_df"], self.cfg["reg_param"],
                                self.cfg["max_iter"])
         if stage == "scored":
-            return fingerprint("scored", self.fp("model"), self._fps["comments"], self._fps["submissions"],
+            return fingerprint("scored rows", self.fp("model"), self._fps["comments"], self._fps["submissions"],
                                self.cfg["pos_threshold"], self.cfg["neg_threshold"], self.cfg["drop"])
         if stage == "facts":
             return fingerprint("facts", self.fp("scored"))
@@ -155,7 +155,7 @@ class SentimentStages:
             c, unit, settings = self.copies(), self.model(), self.settings
 
             def build_scored() -> DataFrame:
-                rows = scoring_rows(c["comments"], c["submissions"])
+                rows = scoring_rows(c["comments"], c["submissions"], settings.drop)
                 scored = model_ops.score(unit, rows).drop("features")
                 return ops.threshold_labels(scored, settings.pos_threshold, settings.neg_threshold)
 

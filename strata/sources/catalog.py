@@ -19,20 +19,24 @@ SEARCH_TABLES = (
 
 
 def typed_tables(spark: SparkSession, namespace: str, location: str,
-                 tables: Sequence = SEARCH_TABLES, replace: bool = False) -> None:
-    """Create ``namespace`` and its Parquet tables if absent.
+                 tables: Sequence = SEARCH_TABLES, replace: bool = False) -> list[str]:
+    """Create ``namespace`` and its Parquet tables if absent; return the names of the tables created.
 
     Existing tables are kept; with ``replace=True`` each table is dropped and
     recreated first.  Tables live under ``location`` so that every executor can
     reach them.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+    created = []
     for name, columns in tables:
         ddl = ", ".join(f"{c} {t}" for c, t in columns)
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+        if not spark.catalog.tableExists(f"{namespace}.{name}"):
+            created.append(name)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({ddl}) USING parquet "
                   f"LOCATION '{location}/{name}'")
+    return created
 
 
 def load_table(spark: SparkSession, qualified_name: str, rows: DataFrame) -> None:

@@ -65,16 +65,17 @@ def ingest_json(spark: SparkSession, raw_path: str, schema: StructType, root: st
                 name: str = "json") -> Ingested:
     """JSON lines (plain or bzip2, by file extension) into ``schema``.
 
-    Absent fields are null and extra fields are dropped.  A line that is not a JSON
-    object of the declared types goes to the quarantine with its text.
+    Absent fields and fields of another type are null, extra fields are dropped.  A line
+    that is not one whole JSON object goes to the quarantine with its text; blank lines
+    are skipped.
     """
-    fp = fingerprint("json", schema.json(), fs.source_signature(spark, raw_path))
+    fp = fingerprint("json lines", schema.json(), fs.source_signature(spark, raw_path))
 
     def parse() -> DataFrame:
-        with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
-        raw = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-               .option("columnNameOfCorruptRecord", CORRUPT).json(raw_path))
-        return raw.withColumn(QUARANTINED, F.col(CORRUPT).isNotNull())
+        whole = F.json_object_keys("value").isNotNull()
+        return (spark.read.text(raw_path).where(F.trim("value") != "")
+                .select(F.from_json("value", schema).alias("row"), F.when(~whole, F.col("value")).alias(CORRUPT))
+                .select("row.*", CORRUPT, F.col(CORRUPT).isNotNull().alias(QUARANTINED)))
 
     copy, reused = _copy(spark, root, name, fp, parse)
     return _split(copy, schema, reused)

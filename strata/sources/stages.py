@@ -2,7 +2,7 @@
 
 A stage lives at ``<root>/<name>/<fingerprint>/``.  Each write goes to a fresh
 ``attempt-*`` folder; only after the write has finished is a ``_FINISHED``
-marker created that names the attempt.  A rerun therefore reuses a stage only
+marker created inside it, and one that a stop cut short counts as absent.  A rerun therefore reuses a stage only
 when its inputs and settings hash to the same fingerprint and a finished marker
 exists; a half-written attempt is never read, and a changed input simply lands
 in another fingerprint folder.  Nothing is ever deleted, so two runs cannot
@@ -44,10 +44,8 @@ class StageStore:
 
     def finished_path(self, name: str, fp: str) -> str | None:
         """The finished attempt folder of a stage, or None."""
-        marker = fs.read_text(self.spark, f"{self.base(name, fp)}/{MARKER}")
-        if marker is None:
-            return None
-        return f"{self.base(name, fp)}/{json.loads(marker)['attempt']}"
+        done = self.info(name, fp)
+        return None if done is None else f"{self.base(name, fp)}/{done['attempt']}"
 
     def build_path(self, name: str, fp: str, build: Callable[[str], dict | None],
                    info: dict | None = None) -> str:
@@ -63,15 +61,7 @@ class StageStore:
         folder = f"{self.base(name, fp)}/{attempt}"
         extra = build(folder) or {}
         payload = json.dumps({"attempt": attempt, "stage": name, "fingerprint": fp, **(info or {}), **extra})
-        try:
-            fs.write_text(self.spark, f"{self.base(name, fp)}/{MARKER}", payload)
-        except Exception:
-            # Another run finished the same stage first; its output is equivalent.
-            other = self.finished_path(name, fp)
-            if other is None:
-                raise
-            self.reused.append(name)
-            return other
+        fs.write_text(self.spark, f"{folder}/{MARKER}", payload)
         self.built.append(name)
         return folder
 
@@ -87,5 +77,11 @@ class StageStore:
         return self.spark.read.parquet(self.build_path(name, fp, write))
 
     def info(self, name: str, fp: str) -> dict | None:
-        marker = fs.read_text(self.spark, f"{self.base(name, fp)}/{MARKER}")
-        return None if marker is None else json.loads(marker)
+        """What the marker of a finished attempt says, or None if there is none."""
+        for attempt in fs.list_children(self.spark, self.base(name, fp)):
+            marker = fs.read_text(self.spark, f"{self.base(name, fp)}/{attempt}/{MARKER}")
+            try:
+                return json.loads(marker or "")
+            except json.JSONDecodeError:
+                continue
+        return None

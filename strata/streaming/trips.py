@@ -8,9 +8,9 @@ state lives until the event-time watermark passes its latest event plus one day;
 then every start that never paired is emitted with 1440 minutes and the state
 is dropped.
 
-Sources that fall idle hold the watermark back; rows of a third ``ticks`` input
-carry only a time and move the watermark forward, closing trips that can no
-longer pair.
+Trip records never move the watermark, so none is too late however it arrives.
+Only rows of a third input, ``ticks``, do: each says that all records up to its
+time have been delivered, and closes the trips that can no longer pair.
 """
 
 from __future__ import annotations
@@ -89,33 +89,35 @@ def pair_events(key, batches, state):
         yield pd.DataFrame(out, columns=["trip_id", "user_id", "trip_length"])
 
 
-def trip_events(starts: DataFrame, ends: DataFrame, ticks: DataFrame | None = None) -> DataFrame:
-    """One event stream: ``trip_id, user_id, kind, t_us, event_time``."""
+def trip_events(starts: DataFrame, ends: DataFrame, ticks: DataFrame, delay: str = "1 day") -> DataFrame:
+    """One event stream: ``trip_id, user_id, kind, t_us, event_time``.
+
+    The watermark stays ``delay`` behind the latest row of ``ticks`` (time).
+    """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
     def events(df: DataFrame, kind: int) -> DataFrame:
         return df.select("trip_id", "user_id", F.lit(kind).alias("kind"),
                          F.timestamp_diff("MICROSECOND", epoch, F.col("time")).alias("t_us"))
 
-    union = events(starts, START).unionByName(events(ends, END))
-    if ticks is not None:
-        union = union.unionByName(ticks.select(
-            F.lit(None).cast("long").alias("trip_id"), F.lit(None).cast("long").alias("user_id"),
-            F.lit(TICK).alias("kind"), F.timestamp_diff("MICROSECOND", epoch, F.col("time")).alias("t_us")))
-    return union.withColumn("event_time", F.timestamp_micros("t_us"))
+    def timed(df: DataFrame) -> DataFrame:
+        return df.withColumn("event_time", F.timestamp_micros("t_us"))
+
+    clock = timed(events(ticks.select(F.lit(None).cast("long").alias("trip_id"), F.lit(None).cast("long").alias("user_id"), "time"), TICK))
+    # The union takes its event-time column, and with it the watermark, from its first input.
+    return clock.withWatermark("event_time", delay).unionByName(timed(events(starts, START))).unionByName(timed(events(ends, END)))
 
 
-def paired_trips_stream(events: DataFrame, delay: str = "1 day") -> DataFrame:
+def paired_trips_stream(events: DataFrame) -> DataFrame:
     """Append-mode stream of ``trip_id, user_id, trip_length``."""
-    return (events.withWatermark("event_time", delay)
-            .groupBy("trip_id", "user_id")
+    return (events.groupBy("trip_id", "user_id")
             .applyInPandasWithState(pair_events, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
-def run_trip_pairing(events: DataFrame, checkpoint: str, sink_path: str, delay: str = "1 day") -> None:
+def run_trip_pairing(events: DataFrame, checkpoint: str, sink_path: str) -> None:
     """Process all available events into a Parquet sink (exactly once), then stop."""
-    query = (paired_trips_stream(events, delay).writeStream.format("parquet")
+    query = (paired_trips_stream(events).writeStream.format("parquet")
              .option("checkpointLocation", checkpoint).option("path", sink_path)
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()

@@ -12,7 +12,8 @@ LINES = [
     {"id": "a1", "body": "line one\nline two \\n with a backslash pair 😀", "score": 3, "created_utc": 1, "extra": 1},
     {"id": "a3"},
 ]
-BROKEN = ['{"id": "b1", "score": "not a number"}', "this is not json", "[1, 2]", '{"id": "b2", "body": ']
+WRONG_TYPE = '{"id": "b1", "score": "not a number", "body": "kept"}'
+BROKEN = ["this is not json", "[1, 2]", "[]", '[{"id": "a"}, {"id": "b"}]', "5", '{"id": "b2", "body": ']
 
 
 def _write(folder, name, lines, compress):
@@ -29,16 +30,17 @@ def _write(folder, name, lines, compress):
 def test_json_lines_plain_and_bzip2(spark):
     for compress in (False, True):
         raw = fresh_path(spark, "raw-json")
-        _write(raw, "part", [json.dumps(x) for x in LINES] + BROKEN, compress)
+        _write(raw, "part", [json.dumps(x) for x in LINES] + [WRONG_TYPE, ""] + BROKEN, compress)
         root = fresh_path(spark, "ingest")
         got = ingest_json(spark, raw, COMMENT_SCHEMA, root, "c")
         rows = sorted((r.id, r.body, r.score, r.created_utc) for r in got.rows.collect())
-        want = sorted((x.get("id"), x.get("body"), x.get("score"), x.get("created_utc")) for x in LINES)
+        want = sorted((x.get("id"), x.get("body"), x.get("score"), x.get("created_utc"))
+                      for x in [*LINES, {"id": "b1", "body": "kept"}])
         assert rows == want and not got.reused
         assert got.rows.schema == COMMENT_SCHEMA
-        assert got.quarantine.count() >= 3
+        assert sorted(r.text for r in got.quarantine.collect()) == sorted(BROKEN)
         again = ingest_json(spark, raw, COMMENT_SCHEMA, root, "c")
-        assert again.reused and again.rows.count() == len(LINES)
+        assert again.reused and again.rows.count() == len(LINES) + 1
 
 
 def test_label_csv_by_header_with_quarantine(spark):

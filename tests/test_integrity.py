@@ -54,6 +54,10 @@ def test_lossless_split_finds_nothing_when_key_determines_rest(spark):
 def test_typed_tables_keep_existing_tables(spark, sf0001):
     first = plans.typed_tables(spark, sf0001, namespace="keep_check")
     spark.sql("INSERT INTO keep_check.token VALUES (1, 'kept', 1)")
+    spark.sql("INSERT INTO keep_check.artist VALUES (-1, 'added later')")
+    artists = first.where("table_name = 'artist'").first().rows
     plans.typed_tables(spark, sf0001, namespace="keep_check")
     assert spark.table("keep_check.token").count() == 1
-    assert first.where("table_name = 'artist'").first().rows == spark.table("keep_check.artist").count()
+    assert spark.table("keep_check.artist").where("artist_id = -1").count() == 1
+    again = plans.typed_tables(spark, sf0001, namespace="keep_check", replace=True)
+    assert again.where("table_name = 'artist'").first().rows == artists - 1

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import models as ops
+from strata.operators import sentiment
 from strata.plans import models as plans
 from strata.plans import sentiment_job as job
 from strata.session import fresh_path
@@ -47,14 +48,20 @@ def test_split_is_repeatable_and_balanced(spark):
     assert n >= 1000 and abs(share - 0.5) <= 0.03
 
 
-def test_folds_are_dealt_within_each_class(spark):
-    rows = spark.range(1000).select(F.col("id").cast("string").alias("id"),
-                                    (F.col("id") % 7 == 0).cast("int").alias("y"))
-    counts = {}
-    for r in ops.deal_folds(rows, "y", 5).groupBy("y", "fold").count().collect():
-        counts.setdefault(r.y, []).append(r["count"])
-    for sizes in counts.values():
-        assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+def test_copies_share_a_fold_and_each_class_is_in_all(spark):
+    rows = spark.range(2000).select((F.col("id") % 1000).cast("string").alias("id"),
+                                    (F.col("id") % 1000 % 7 == 0).cast("int").alias("y"))
+    dealt = ops.deal_folds(rows, 5)
+    assert dealt.groupBy("id").agg(F.countDistinct("fold").alias("n")).where("n > 1").count() == 0
+    assert dealt.select("y", "fold").distinct().count() == 10
+
+
+def test_job_honours_its_filter_setting(spark, sf0001):
+    inputs = job.job_inputs(sf0001)
+    comments, stories = (spark.read.parquet(inputs[n]) for n in ("comments", "submissions"))
+    for drop in ("both", "either"):
+        stages = job.SentimentStages(spark, inputs, fresh_path(spark, "job"), job.JobSettings(drop=drop, max_iter=2))
+        assert stages.facts().count() == sentiment.comment_story_rows(comments, stories, drop).count()
 
 
 def test_separable_toy_set_is_learnt(spark):
@@ -134,3 +141,12 @@ def test_half_written_stage_is_never_read(spark, sf001):
     assert out.count() == 3 and store.built == ["t"]
     again = StageStore(spark, store.root)
     assert again.table("t", "fp", lambda: spark.range(5)).count() == 3 and again.reused == ["t"]
+
+
+def test_a_cut_off_marker_counts_as_unfinished(spark):
+    from strata.sources.stages import MARKER, StageStore
+    store = StageStore(spark, fresh_path(spark, "stages"))
+    partial = os.path.join(store.base("t", "fp"), "attempt-0")
+    os.makedirs(partial)
+    open(os.path.join(partial, MARKER), "w").close()
+    assert store.table("t", "fp", lambda: spark.range(3)).count() == 3 and store.built == ["t"]

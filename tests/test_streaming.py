@@ -60,16 +60,35 @@ def test_trip_pairing_ignores_arrival_order(spark, sf001):
         events = trip_events(read.schema(starts.schema).parquet(f"{root}/s"),
                              read.schema(ends.schema).parquet(f"{root}/e"),
                              spark.readStream.schema("time timestamp_ntz").parquet(f"{root}/tick"))
-        run_trip_pairing(events, f"{root}/checkpoint", f"{root}/sink", delay="400 days")
+        run_trip_pairing(events, f"{root}/checkpoint", f"{root}/sink")
         # Made-up clock row far past every event, arriving after all events, so that
         # every open trip times out; the rerun resumes from the checkpoint.
         spark.createDataFrame([("2030-01-01 00:00:00",)], "t string").select(
             F.col("t").cast("timestamp_ntz").alias("time")).coalesce(1).write.mode("append").parquet(f"{root}/tick")
-        run_trip_pairing(events, f"{root}/checkpoint", f"{root}/sink", delay="400 days")
+        run_trip_pairing(events, f"{root}/checkpoint", f"{root}/sink")
         results.append(sorted(spark_rows(spark.read.parquet(f"{root}/sink"))))
     assert results[0] == results[1] and len(results[0]) >= starts.count()
 
 
+def test_trips_that_arrive_last_are_not_late(spark):
+    schema = "trip_id long, user_id long, time timestamp_ntz"
+    root = fresh_path(spark, "late-trips")
+    for side, hour in (("s", 10), ("e", 11)):
+        for trip, day in enumerate(("2018-05-05", "2018-04-04", "2018-03-03", "2018-01-01")):
+            if (side, trip) != ("e", 1):
+                spark.sql(f"SELECT {trip}L trip_id, 7L user_id, timestamp_ntz'{day} {hour}:00:00' time").coalesce(1) \
+                    .write.mode("append").parquet(f"{root}/{side}")
+    spark.createDataFrame([], "time timestamp_ntz").write.parquet(f"{root}/tick")
+    read = spark.readStream.option("maxFilesPerTrigger", "1")
+    events = trip_events(read.schema(schema).parquet(f"{root}/s"), read.schema(schema).parquet(f"{root}/e"),
+                         read.schema("time timestamp_ntz").parquet(f"{root}/tick"))
+    run_trip_pairing(events, f"{root}/checkpoint", f"{root}/sink")
+    spark.sql("SELECT timestamp_ntz'2018-05-09 00:00:00' time").write.mode("append").parquet(f"{root}/tick")
+    run_trip_pairing(events, f"{root}/checkpoint", f"{root}/sink")
+    found = sorted((r.trip_id, r.trip_length) for r in spark.read.parquet(f"{root}/sink").collect())
+    assert found == [(0, 60), (1, 1440), (2, 60), (3, 60)]
+
+
 def test_scoring_stream_equals_batch(spark, sf001):
     comments = read_table(spark, sf001, "comments")
     submissions = read_table(spark, sf001, "submissions")

@@ -42,7 +42,8 @@ def test_fast_passes_equal_stated_rules(spark):
 def test_long_runs_clean_in_linear_time(spark):
     import time
     # Made-up junk bodies: very long runs of spaces, symbols, hyphens and brackets.
-    bodies = ["a" + " " * 200_000 + "b", "x" + "=" * 200_000, "-" * 200_000 + ".", "[" * 200_000 + "]"]
+    bodies = ["a" + " " * 200_000 + "b", "x" + "=" * 200_000, "-" * 200_000 + ".", "[" * 200_000 + "]",
+              "[a](http://" * 20_000]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     start = time.perf_counter()
     rows = df.select(tx.comment_tokens("body").alias("t")).collect()
