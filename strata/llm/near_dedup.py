@@ -22,6 +22,8 @@ SLAB_BYTES = 4 << 20
 # Largest part of a candidate group that one task compares: documents and shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_000_000
 EMPTY = np.uint32(0xFFFFFFFF)
+# Bits that tell which documents' texts are worth a shuffle: 8 MB, whatever the corpus.
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(texts: list[bytes | None], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -146,6 +148,24 @@ def _compare_block(min_pct: int):
     return compare
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose doc_id is in ``ids`` (node), and a few others: one bit stands for many ids."""
+    place = F.pmod(F.xxhash64(F.col("node")), F.lit(FILTER_BITS)) + 1
+    rows = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()  # 2048 rows of 4 kB at most
+    marked = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in rows:
+        marked[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(marked.ravel())
+
+    @F.pandas_udf("boolean")
+    def found(places: pd.Series) -> pd.Series:
+        at = places.fillna(1).to_numpy(np.int64) - 1
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return docs.where(found(F.pmod(F.xxhash64(F.col("doc_id")), F.lit(FILTER_BITS)) + 1))
+
+
 def near_duplicates(docs: DataFrame, min_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -187,7 +207,7 @@ def near_duplicates(docs: DataFrame, min_pct: int = MIN_SIMILARITY_PCT) -> DataF
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
         "doc_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     # A doc_id that occurs twice brings both of its texts; either may link it.
-    links = tasks.join(docs, "doc_id").groupBy("component", "i", "j").applyInPandas(
+    links = tasks.join(_likely(docs, groups), "doc_id").groupBy("component", "i", "j").applyInPandas(
         _compare_block(min_pct), "a long, b long")
     components = connected_components(links).withColumnRenamed("node", "class_id")
 

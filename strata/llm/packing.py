@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.stages import save
+from strata.llm.words import slabs
 
 CAPACITY = 2048
+# Text whose tokens a task holds at a time, in bytes.
+SLAB_BYTES = 2 << 20
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
@@ -168,8 +171,8 @@ def read_vocabulary(folder: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def tokenised_pieces(docs: DataFrame, vocabulary: dict[bytes, int], capacity: int = CAPACITY) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, ids) for every row of ``docs`` (doc_id, text).
+def tokenised_pieces(docs: DataFrame, vocabulary: dict[bytes, int], capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32 and, if wanted, ids) for every row of ``docs`` (doc_id, text).
 
     A document is its token ids and an end id.  A longer one than ``capacity`` is cut into
     pieces of that length, its first piece being the shorter one.
@@ -179,7 +182,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: dict[bytes, int], capacity: in
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens=SPECIAL)
-        for batch in batches:
+        for batch in (b.iloc[part] for b in batches for part in slabs(b["text"].map(lambda t: len(t or "")), SLAB_BYTES)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4")
@@ -188,11 +191,12 @@ def tokenised_pieces(docs: DataFrame, vocabulary: dict[bytes, int], capacity: in
                     start = max(end - capacity, 0)
                     part = ids[start:end]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), part.astype(np.int32)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"]) \
+            pieces = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"]) \
                 .astype({"doc_id": "Int64"})
+            yield pieces if with_ids else pieces.drop(columns="ids")
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -237,4 +241,4 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int], capacity: int
     Null and empty texts have only the end id.  Rows are packed one by one, so ids may be null
     or repeat.
     """
-    return packed(save(tokenised_pieces(docs, vocabulary, capacity).drop("ids"), "pieces"), capacity)
+    return packed(save(tokenised_pieces(docs, vocabulary, capacity, with_ids=False), "pieces"), capacity)
