@@ -62,9 +62,9 @@ def month_bounds(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     return start, end
 
 
-def monthly_bill(starts: DataFrame, ends: DataFrame, year: int = 2018, month: int = 3,
-                 cap: str = "100", base: str = "1", per_minute: str = "0.15") -> DataFrame:
-    """``user_id, monthly_charge``: per-trip capped charges of trips started in the month.
+def bill_lines(starts: DataFrame, ends: DataFrame, year: int = 2018, month: int = 3,
+               cap: str = "100", base: str = "1", per_minute: str = "0.15") -> DataFrame:
+    """``user_id, trip_id, start_time, charge``: the capped charge of every trip started in the month.
 
     The month is a half-open timestamp range on the start log, so the filter is
     pushed into the Parquet scan before the pairing join.
@@ -74,5 +74,11 @@ def monthly_bill(starts: DataFrame, ends: DataFrame, year: int = 2018, month: in
                             & (F.col("time") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
     trips = paired_trips(in_month, ends)
     capped = F.least(charge(F.col("trip_length"), base, per_minute), F.lit(Decimal(cap)))
-    return (trips.groupBy("user_id")
-            .agg(F.sum(capped).cast("decimal(22,2)").alias("monthly_charge")))
+    return trips.select("user_id", "trip_id", "start_time", capped.cast("decimal(20,2)").alias("charge"))
+
+
+def monthly_bill(starts: DataFrame, ends: DataFrame, year: int = 2018, month: int = 3,
+                 cap: str = "100", base: str = "1", per_minute: str = "0.15") -> DataFrame:
+    """``user_id, monthly_charge``: the sum of each user's bill lines."""
+    return (bill_lines(starts, ends, year, month, cap, base, per_minute).groupBy("user_id")
+            .agg(F.sum("charge").cast("decimal(22,2)").alias("monthly_charge")))

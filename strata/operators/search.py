@@ -55,7 +55,9 @@ def query_terms(spark: SparkSession, query: str) -> list[str]:
 
     Raises ValueError when the query has no terms.
     """
-    row = spark.range(1).select(search_terms_expr(F.lit(query)).alias("t")).first()
+    # An inline table is evaluated while the query is planned, without a job.
+    text = spark.sql("SELECT * FROM VALUES (:query) AS t(query)", {"query": query})
+    row = text.select(search_terms_expr("query").alias("t")).first()
     terms = list(dict.fromkeys(row.t or []))
     if not terms:
         raise ValueError("the query has no search terms")

@@ -28,6 +28,12 @@ def monthly_bill(spark: SparkSession, tables_dir: str, year: int = 2018, month:
     return ops.monthly_bill(starts, ends, year, month)
 
 
+def trip_bill_lines(spark: SparkSession, tables_dir: str, year: int = 2018, month: int = 3) -> DataFrame:
+    """The trips behind the bills of one month, each with its charge capped at 100."""
+    starts, ends = _logs(spark, tables_dir)
+    return ops.bill_lines(starts, ends, year, month)
+
+
 _STEP = 60000000
 TRIP_MINUTES_SQL = f"""
 WITH p AS (
@@ -54,3 +60,9 @@ FROM ({TRIP_MINUTES_SQL})
 WHERE start_time >= TIMESTAMP '2018-03-01 00:00:00' AND start_time < TIMESTAMP '2018-04-01 00:00:00'
 GROUP BY user_id
 """
+
+TRIP_BILL_LINES_SQL = f"""
+SELECT user_id, trip_id, start_time, least(CAST(1 + 0.15 * trip_length AS DECIMAL(20,2)), 100) AS charge
+FROM ({TRIP_MINUTES_SQL})
+WHERE start_time >= TIMESTAMP '2018-03-01 00:00:00' AND start_time < TIMESTAMP '2018-04-01 00:00:00'
+"""

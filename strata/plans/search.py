@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,12 @@ def search_page(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY
     return ops.search_page(search_or(spark, tables_dir, query), page, size)
 
 
+def search_page_and(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY,
+                    page: int = 1, size: int = ops.PAGE_SIZE) -> DataFrame:
+    """One page of the AND ranking."""
+    return ops.search_page(search_and(spark, tables_dir, query), page, size)
+
+
 def search_page_info(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY,
                      page: int = DEFAULT_PAGE, size: int = ops.PAGE_SIZE) -> DataFrame:
     """Paging facts for one page of the OR ranking."""
@@ -111,8 +118,15 @@ def search_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class SearchResponse:
+    """``rows`` of one page, not yet computed; ``all_hits`` are only counted for ``bounds``."""
     rows: DataFrame
-    bounds: ops.PageBounds
+    all_hits: DataFrame
+    page: int
+    size: int
+
+    @cached_property
+    def bounds(self) -> ops.PageBounds:
+        return ops.page_bounds(self.all_hits.count(), self.page, self.size)
 
 
 def answer_request(spark: SparkSession, index: SearchIndex, songs: DataFrame, artists: DataFrame,
@@ -124,18 +138,8 @@ def answer_request(spark: SparkSession, index: SearchIndex, songs: DataFrame, ar
     def hits() -> DataFrame:
         return ops.search_hits(index.weights, songs, artists, terms, mode)
 
-    if cache is not None:
-        rows = cache.page(index.version, mode, terms, hits, page, size)
-    else:
-        all_hits = hits()
-        rows = ops.with_total(ops.search_page(all_hits, page, size), all_hits)
-    total = rows.select("total_hits").first()
-    if total is None:
-        source = cache.ranking(index.version, mode, terms, hits) if cache is not None else hits()
-        total_hits = source.count()
-    else:
-        total_hits = total.total_hits
-    return SearchResponse(rows, ops.page_bounds(total_hits, page, size))
+    all_hits = cache.ranking(index.version, mode, terms, hits) if cache is not None else hits()
+    return SearchResponse(ops.with_total(ops.search_page(all_hits, page, size), all_hits), all_hits, page, size)
 
 
 def search_request(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY,
@@ -218,6 +222,7 @@ FROM r WHERE position > {(page - 1) * size} AND position <= {page * size}
 
 
 SEARCH_PAGE_SQL = _page_sql(SEARCH_OR_SQL, DEFAULT_PAGE, ops.PAGE_SIZE, False)
+SEARCH_PAGE_AND_SQL = _page_sql(SEARCH_AND_SQL, 1, ops.PAGE_SIZE, False)
 SEARCH_REQUEST_SQL = _page_sql(SEARCH_AND_SQL, DEFAULT_PAGE, ops.PAGE_SIZE, True)
 SEARCH_RESULT_CACHE_SQL = SEARCH_REQUEST_SQL
 

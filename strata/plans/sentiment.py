@@ -11,6 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.functions.constants import US_STATES
 from strata.operators import sentiment as ops
 from strata.sources.tables import read_table
+from strata.sources.views import sql_over_views
+
+STANCE_BY_STORY_SQL = """
+SELECT submission_id, count(*) AS labelled,
+       count(CASE WHEN stance = 1 THEN 1 END) AS positive, count(CASE WHEN stance = -1 THEN 1 END) AS negative
+FROM (SELECT s.id AS submission_id, l.labeldjt AS stance
+      FROM comment_labels l JOIN comments c ON c.id = l.Input_id
+      JOIN (SELECT DISTINCT id FROM submissions) s ON c.link_id = concat('t3_', s.id)) labelled_comments
+GROUP BY submission_id
+"""
+
+
+def stance_by_story(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many hand-labelled comments each story has, and their stance, asked in SQL over the tables."""
+    tables = {name: read_table(spark, tables_dir, name) for name in ("comments", "submissions", "comment_labels")}
+    return sql_over_views(spark, STANCE_BY_STORY_SQL, **tables)
 
 
 def labeled_comments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.search import is_and_mode, rank_order, search_page, with_total
+from strata.operators.search import is_and_mode, rank_order
 from strata.sources import fs
 from strata.sources.stages import StageStore, fingerprint
 
@@ -59,8 +59,3 @@ class SearchResultCache:
                                      info={"mode": "AND" if is_and_mode(mode) else "OR",
                                            "terms": sorted(set(terms)), "index_version": index_version})
         return self.spark.read.parquet(path)
-
-    def page(self, index_version: str, mode: str, terms: list[str],
-             compute_hits: Callable[[], DataFrame], page: int, size: int) -> DataFrame:
-        saved = self.ranking(index_version, mode, terms, compute_hits)
-        return with_total(search_page(saved, page, size), saved)

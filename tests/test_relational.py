@@ -19,6 +19,7 @@ CASES = [
     (billing_plans.trip_length, billing_plans.TRIP_LENGTH_SQL, False),
     (billing_plans.trip_charge, billing_plans.TRIP_CHARGE_SQL, False),
     (billing_plans.monthly_bill, billing_plans.MONTHLY_BILL_SQL, False),
+    (billing_plans.trip_bill_lines, billing_plans.TRIP_BILL_LINES_SQL, False),
     (reshape_plans.tag_pivot, reshape_plans.TAG_PIVOT_SQL, False),
     (closure_plans.closed_stretches, closure_plans.CLOSED_STRETCHES_SQL, True),
     (closure_plans.closure_share_observed, closure_plans.CLOSURE_SHARE_OBSERVED_SQL, True),
@@ -28,6 +29,7 @@ CASES = [
     (closure_plans.closure_pct_join_filter, closure_plans.CLOSURE_PCT_JOIN_FILTER_SQL, False),
     (closure_plans.closure_pct_in, closure_plans.CLOSURE_PCT_IN_SQL, False),
     (closure_plans.closure_pct_exists, closure_plans.CLOSURE_PCT_EXISTS_SQL, False),
+    (closure_plans.closure_periods, closure_plans.CLOSURE_PERIODS_SQL, False),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -136,3 +138,15 @@ def test_closure_days_approx_within_five_percent(spark, sf001):
 def test_no_cross_product_in_share_plan(spark, sf001):
     plan = closure_plans.closure_share_observed(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_closure_periods_end_at_the_next_open_day(spark):
+    # Made-up reports: closed on 1, 2 and 5 January, open on 7, closed again on 9.
+    shut, clear = "IS CLOSED DUE TO SNOW", "NO RESTRICTIONS"
+    reports = spark.createDataFrame(
+        [("50", None, ts(f"2018-01-0{day} 0{hour}:00:00"), text) for day, hour, text in [
+            (1, 6, shut), (1, 7, clear), (2, 6, shut), (2, 6, shut), (3, 6, None), (5, 6, shut), (7, 6, clear), (9, 6, shut)]],
+        "highway string, area string, reported timestamp_ntz, condition string")
+    day = [dt.date(2018, 1, d) for d in range(1, 10)]
+    assert sorted(tuple(r)[2:] for r in closures.closure_periods(reports).collect()) == [
+        (day[0], day[4], 3, day[6]), (day[8], day[8], 1, None)]

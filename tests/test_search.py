@@ -13,6 +13,7 @@ SQL_CASES = [
     (plans.search_or, plans.SEARCH_OR_SQL),
     (plans.search_and, plans.SEARCH_AND_SQL),
     (plans.search_page, plans.SEARCH_PAGE_SQL),
+    (plans.search_page_and, plans.SEARCH_PAGE_AND_SQL),
     (plans.search_page_info, plans.SEARCH_PAGE_INFO_SQL),
     (plans.search_index_build, plans.SEARCH_INDEX_BUILD_SQL),
     (plans.search_request, plans.SEARCH_REQUEST_SQL),
