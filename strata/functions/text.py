@@ -137,15 +137,15 @@ MODES = ("standard", "clean")
 def comment_tokens(body: Column | str, mode: str = "standard") -> Column:
     """The whole cleaning chain from a raw comment body to its token list.
 
-    ``mode='clean'`` also splits words on real newlines, carriage returns and tabs,
+    ``mode='clean'`` also ends words and links at real newlines, carriage returns and tabs,
     and splits a clause mark that ends the text off its word.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    text = strip_symbols(strip_links(body))
     if mode == "clean":
-        text = F.concat(F.regexp_replace(text, "[\\n\\r\\t]", " "), F.lit(" "))
-    return split_tokens(split_marks(text))
+        spaced = F.translate(_col(body), "\n\r\t", "   ")
+        return split_tokens(split_marks(F.concat(strip_symbols(strip_links(spaced)), F.lit(" "))))
+    return split_tokens(split_marks(strip_symbols(strip_links(body))))
 
 
 def is_mark_token(token: Column) -> Column:

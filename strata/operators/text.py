@@ -45,35 +45,38 @@ def clause_ngrams(df: DataFrame, col: str = "body", id_col: str = "id") -> DataF
     return grams.select(id_col, F.inline(levels))
 
 
-def sanitize_columns(df: DataFrame, col: str = "body", mode: str = "standard") -> DataFrame:
-    """Add ``parsed_text, unigrams, bigrams, trigrams`` (space-joined strings)."""
-    grams = with_ngrams(df, col, mode)
-    return grams.select(
-        *df.columns,
-        F.array_join("tokens", " ").alias("parsed_text"),
-        F.array_join("ngram_1", " ").alias("unigrams"),
-        F.array_join("ngram_2", " ").alias("bigrams"),
-        F.array_join("ngram_3", " ").alias("trigrams"))
+JOINED_COLUMNS = {"parsed_text": "tokens", "unigrams": "ngram_1", "bigrams": "ngram_2", "trigrams": "ngram_3"}
+
+
+def _joined_columns() -> list[F.Column]:
+    return [F.array_join(items, " ").alias(name) for name, items in JOINED_COLUMNS.items()]
 
 
 def sanitize_text(df: DataFrame, col: str = "body", id_col: str = "id", mode: str = "standard") -> DataFrame:
     """``id, parsed_text, unigrams, bigrams, trigrams``."""
-    return sanitize_columns(df.select(id_col, col), col, mode).drop(col)
+    return with_ngrams(df.select(id_col, col), col, mode).select(id_col, *_joined_columns())
+
+
+def sanitized_features(df: DataFrame, col: str = "body", id_col: str = "id", mode: str = "clean") -> DataFrame:
+    """``id, parsed_text, unigrams, bigrams, trigrams, features``, cleaning each text once."""
+    return with_ngrams(df.select(id_col, col), col, mode).select(
+        id_col, *_joined_columns(), ngram_feature_column(mode).alias("features"))
 
 
 def ngram_feature_column(mode: str = "standard") -> F.Column:
     """Unigrams, then bigrams, then trigrams as one list.
 
-    Splitting an empty level gives one '' item; ``mode='clean'`` leaves those out.
+    An empty level gives one '' item; ``mode='clean'`` leaves those out.
     """
-    features = F.concat(F.split("unigrams", " "), F.split("bigrams", " "), F.split("trigrams", " "))
-    return F.array_remove(features, "") if mode == "clean" else features
+    levels = [F.col(f"ngram_{n}") for n in (1, 2, 3)]
+    if mode != "clean":
+        levels = [F.when(F.size(grams) == 0, F.array(F.lit(""))).otherwise(grams) for grams in levels]
+    return F.concat(*levels)
 
 
 def with_features(df: DataFrame, col: str = "body", mode: str = "standard") -> DataFrame:
     """Add a ``features`` array (the n-gram features of ``col``) to every row."""
-    sanitized = sanitize_columns(df, col, mode)
-    return sanitized.select(*df.columns, ngram_feature_column(mode).alias("features"))
+    return with_ngrams(df, col, mode).select(*df.columns, ngram_feature_column(mode).alias("features"))
 
 
 def ngram_features(df: DataFrame, col: str = "body", id_col: str = "id", mode: str = "standard") -> DataFrame:

@@ -44,6 +44,11 @@ def ngram_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ngram_features(_comments(spark, tables_dir))
 
 
+def clean_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed text, n-grams and features of every comment, with line breaks and final marks split off words."""
+    return ops.sanitized_features(_comments(spark, tables_dir))
+
+
 def _sql_chain(expr: str, rules) -> str:
     for pattern, repl in rules:
         p = pattern.replace("'", "''")
@@ -93,3 +98,11 @@ SELECT g.* EXCLUDE (links, sym, t, g1, g2, g3),
        string_split(array_to_string(g2, ' '), ' '), string_split(array_to_string(g3, ' '), ' ')) END AS features
 FROM g
 """
+
+_SPACED_CTE = _CLEAN_CTE.replace(
+    "FROM comments)", "FROM (SELECT id, translate(body, chr(10) || chr(13) || chr(9), '   ') AS body FROM comments))",
+).replace("lower(sym)", "lower(sym) || ' '")
+CLEAN_FEATURES_SQL = _SPACED_CTE + """
+SELECT id, parsed_text, unigrams, bigrams, trigrams,
+       CASE WHEN parsed_text IS NOT NULL THEN list_concat(g1, g2, g3) END AS features FROM s
+"""

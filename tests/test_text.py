@@ -11,6 +11,7 @@ CASES = [
     (plans.clause_ngrams, plans.CLAUSE_NGRAMS_SQL),
     (plans.sanitize_text, plans.SANITIZE_TEXT_SQL),
     (plans.ngram_features, plans.NGRAM_FEATURES_SQL),
+    (plans.clean_features, plans.CLEAN_FEATURES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -80,3 +81,13 @@ def test_clean_mode_splits_line_breaks_and_final_marks(spark):
     assert feats["3"] == [] and feats["2"] == ["it", "works", "it_works"]
     standard = {r.id: r.tokens for r in ops.tokenize_text(df).collect()}
     assert standard["1"] == ["a\nb\tc"] and standard["2"] == ["it", "works."]
+
+
+def test_clean_features_of_two_clauses(spark):
+    # Made-up comment bodies.
+    df = spark.createDataFrame([("1", "It works.\nReally so!"), ("2", ""), ("3", None)], "id string, body string")
+    assert [tuple(r) for r in ops.sanitized_features(df).orderBy("id").collect()] == [
+        ("1", "it works . really so !", "it works really so", "it_works really_so", "",
+         ["it", "works", "really", "so", "it_works", "really_so"]),
+        ("2", "", "", "", "", []),
+        ("3", None, None, None, None, None)]
