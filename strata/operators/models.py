@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ TARGETS = ("poslabel", "neglabel")
 MIN_DF = 10
 MAX_ITER = 10
 REG_PARAM = 1.0
-# Any vocabulary that qualifies by document frequency is kept whole.
-UNBOUNDED_VOCABULARY = 2 ** 31 - 1
+# At most about this many labelled rows are used to fit the classifiers.
+FIT_ROWS = 1_000_000
 SPLIT_SEED = 0
 SPLIT_WEIGHTS = (0.5, 0.5)
 
@@ -59,14 +59,18 @@ def count_vectors(rows: DataFrame, vocab: DataFrame, features_col: str = "featur
                   id_col: str = "id") -> DataFrame:
     """``id, term, count``: raw counts of vocabulary items per row, one row per row and term.
 
-    Each input row gets its own key before the explode, so repeated rows stay
-    repeated in the output.
+    A row's items are counted inside the row: sorted, equal items form runs, and the
+    distance from one run's first place to the next is a count.  Only distinct items
+    are exploded, and repeated rows stay repeated in the output.
     """
-    keyed = rows.select(F.monotonically_increasing_id().alias("_row"), id_col, features_col)
-    items = keyed.select("_row", id_col, F.explode(features_col).alias("term"))
-    known = items.join(vocab.select("term"), "term", "left_semi")
-    return (known.groupBy("_row", id_col, "term").agg(F.count(F.lit(1)).alias("count"))
-            .select(id_col, "term", "count"))
+    ordered = rows.select(id_col, F.array_sort(features_col).alias("items"))
+    places = F.when(F.size("items") > 0, F.sequence(F.lit(0), F.size("items") - 1))
+    starts = ordered.select(id_col, "items", F.filter(
+        places, lambda i: (i == 0) | ~F.get("items", i).eqNullSafe(F.get("items", i - 1))).alias("starts"))
+    counted = starts.select(id_col, F.inline(F.transform("starts", lambda start, k: F.struct(
+        F.get("items", start).alias("term"),
+        (F.coalesce(F.get("starts", k + 1), F.size("items")) - start).cast("long").alias("count")))))
+    return counted.join(vocab.select("term"), "term", "left_semi").select(id_col, "term", "count")
 
 
 def assign_halves(rows: DataFrame, weights=(0.5, 0.5), seed: int = 0, id_col: str = "id") -> DataFrame:
@@ -84,10 +88,29 @@ def deal_folds(rows: DataFrame, k: int = 5, seed: int = 0, id_col: str = "id") -
     return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), F.col(id_col)), F.lit(k)).cast("int"))
 
 
-def fit_count_vectorizer(rows: DataFrame, features_col: str = "features", min_df: int = MIN_DF) -> CountVectorizerModel:
-    """MLlib vocabulary model over every qualifying item (no size cap)."""
-    return CountVectorizer(inputCol=features_col, outputCol="counts", minDF=float(min_df),
-                           vocabSize=UNBOUNDED_VOCABULARY).fit(rows)
+def fitting_rows(training: DataFrame, limit: int = FIT_ROWS, id_col: str = "id") -> DataFrame:
+    """The 'train' half, or a share of it by row id that holds about ``limit`` rows."""
+    train = training.where(F.col("half") == "train")
+    n = train.count()
+    if n <= limit:
+        return train
+    u = F.pmod(F.xxhash64(F.lit("fit"), F.col(id_col)), F.lit(1_000_000_000)) / F.lit(1e9)
+    return train.where(u < limit / n)
+
+
+def fit_count_vectorizer(rows: DataFrame, features_col: str = "features", min_df: int = MIN_DF,
+                         fitted_on: DataFrame | None = None) -> CountVectorizerModel:
+    """MLlib vocabulary model over the items that qualify in ``rows``.
+
+    The model is held by the driver and sent to every task.  With ``fitted_on``, the rows
+    that the classifiers are fitted on, it keeps only items found there, so its size does
+    not grow with ``rows``; a classifier gives all other items no weight anyway.
+    """
+    terms = vocabulary(rows, features_col, min_df)
+    if fitted_on is not None:
+        terms = terms.join(fitted_on.select(F.explode(features_col).alias("term")), "term", "left_semi")
+    return CountVectorizerModel.from_vocabulary(sorted(r.term for r in terms.collect()),
+                                                inputCol=features_col, outputCol="counts")
 
 
 def _classifier(target: str, reg_param: float = REG_PARAM, max_iter: int = MAX_ITER) -> LogisticRegression:
@@ -155,27 +178,55 @@ def scoring_rows(comments: DataFrame, submissions: DataFrame, drop: str = "both"
     return rows.withColumn("features", F.coalesce("features", F.array().cast("array<string>")))
 
 
+def threshold_counts(scored: DataFrame) -> DataFrame:
+    """Hits and errors of both classifiers at every whole-percent threshold from 0 to 100.
+
+    ``target, threshold_pct, true_positives, false_positives, false_negatives,
+    true_negatives``; a row is predicted when its probability is above the threshold.
+    Rows are first counted by how many thresholds they pass, so only those few counts
+    meet every threshold.
+    """
+    pct = F.sequence(F.lit(0), F.lit(100))
+    judged = scored.select(F.inline(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(t).alias("label"), F.col(p).alias("p"))
+        for t, p in zip(TARGETS, ("p_pos", "p_neg"))])))
+    passed = judged.select("target", "label", F.size(F.filter(pct, lambda t: F.col("p") > t / 100)).alias("passed"))
+    counts = passed.groupBy("target", "label", "passed").agg(F.count(F.lit(1)).alias("n"))
+    # Thresholds rise from 0, so a row passes exactly the first ``passed`` of them.
+    predicted, positive = F.col("passed") > F.col("threshold_pct"), F.col("label") == 1
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return (counts.withColumn("threshold_pct", F.explode(pct)).groupBy("target", "threshold_pct")
+            .agg(total(predicted & positive).alias("true_positives"), total(predicted & ~positive).alias("false_positives"),
+                 total(~predicted & positive).alias("false_negatives"), total(~predicted & ~positive).alias("true_negatives")))
+
+
 @dataclass
 class FittedModels:
     vectorizer: CountVectorizerModel
     unit: PipelineModel
     training: DataFrame
+    fit_rows: int = FIT_ROWS
+
 
+def fit_models(training: DataFrame, fit_rows: int = FIT_ROWS) -> FittedModels:
+    """Vocabulary on all training rows, then both classifiers on the 'train' half.
 
-def fit_models(training: DataFrame) -> FittedModels:
-    """Vocabulary on all training rows, then both classifiers on the 'train' half."""
+    Of a larger half, about ``fit_rows`` rows are used.
+    """
     # Labelled rows are few next to the comments they came from; keep them for the
     # several passes that fitting and evaluation make.
     training = training.cache()
-    vectorizer = fit_count_vectorizer(training)
-    unit = train_unit(training.where(F.col("half") == "train"), vectorizer)
-    return FittedModels(vectorizer, unit, training)
+    fitting = fitting_rows(training, fit_rows)
+    vectorizer = fit_count_vectorizer(training, fitted_on=fitting)
+    return FittedModels(vectorizer, train_unit(fitting, vectorizer), training, fit_rows)
 
 
 def evaluate_held_out(spark: SparkSession, fitted: FittedModels) -> DataFrame:
     """``target, n_train, auc_test`` for both classifiers."""
-    train = fitted.training.where(F.col("half") == "train")
     test = score(fitted.unit, fitted.training.where(F.col("half") == "test"))
-    n_train = train.count()
+    n_train = fitting_rows(fitted.training, fitted.fit_rows).count()
     rows = [(t, n_train, roc_auc(test, s, t)) for t, s in (("poslabel", "p_pos"), ("neglabel", "p_neg"))]
     return spark.createDataFrame(rows, "target string, n_train long, auc_test double")

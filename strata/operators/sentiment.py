@@ -21,7 +21,7 @@ SHARES = ("pos_percent", "neg_percent")
 
 def story_id(link_id: Column) -> Column:
     """The story id of a ``link_id``: the value without its leading ``t3_``."""
-    return F.when(link_id.startswith("t3_"), F.substring(link_id, 4, 1 << 30)).otherwise(link_id)
+    return F.when(link_id.startswith("t3_"), F.substr(link_id, F.lit(4))).otherwise(link_id)
 
 
 def labeled_comments(comments: DataFrame, labels: DataFrame, label_col: str = "labeldjt") -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import integrity as ops
-from strata.session import fresh_path
-from strata.sources import catalog
-from strata.sources.stages import StageStore
-from strata.sources.tables import read_table
+from strata.session import fresh_path, work_path
+from strata.sources import catalog, fs
+from strata.sources.checked_load import Rules, checked_load
+from strata.sources.stages import StageStore, fingerprint
+from strata.sources.tables import read_table, table_path
 
 STORY_PROJECTIONS = {
     "stories": ("id", "title", "author", "subreddit", "over_18", "created_utc"),
@@ -37,6 +39,23 @@ def column_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return artists.unionByName(songs)
 
 
+ARTIST_RULES = Rules("artist_id", {"artist_name": 255})
+SONG_RULES = Rules("song_id", {"song_name": 255, "page_link": 1000}, references=("artist_id",))
+
+
+def checked_song_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load artists and songs under their declared rules; every rejected row with each column at fault."""
+    store = StageStore(spark, work_path(spark, "song_load"))
+    version = fingerprint("song load", 1, *(fs.source_signature(spark, table_path(tables_dir, t)) for t in ("artists", "songs")))
+    artists, bad_artists = checked_load(store, "artist", version, read_table(spark, tables_dir, "artists"), ARTIST_RULES)
+    _, bad_songs = checked_load(store, "song", version, read_table(spark, tables_dir, "songs"), SONG_RULES,
+                                {"artist_id": artists})
+    return bad_artists.select(F.lit("artist").alias("table_name"), F.col("artist_id").alias("row_id"),
+                              F.explode("faults").alias("column_name")).unionByName(
+        bad_songs.select(F.lit("song").alias("table_name"), F.col("song_id").alias("row_id"),
+                         F.explode("faults").alias("column_name")))
+
+
 def fd_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Story ids carrying more than one score."""
     return ops.fd_violations(read_table(spark, tables_dir, "submissions"), ["id"], ["score"])
@@ -133,3 +152,17 @@ FROM (VALUES ('artist', 'artist_id', 'bigint', 1), ('artist', 'artist_name', 'st
              ('tfidf', 'song_id', 'bigint', 1), ('tfidf', 'token', 'string', 2), ('tfidf', 'score', 'double', 3))
      AS t(table_name, column_name, data_type, position)
 """
+
+CHECKED_SONG_LOAD_SQL = """
+WITH a AS (SELECT *, artist_id IS NULL OR count(*) OVER (PARTITION BY artist_id) > 1 AS bad_id,
+                  coalesce(length(artist_name) > 255, false) AS bad_name FROM artists),
+s AS (SELECT *, song_id IS NULL OR count(*) OVER (PARTITION BY song_id) > 1 AS bad_id,
+             artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM a WHERE NOT bad_id AND NOT bad_name) AS bad_artist
+      FROM songs)
+SELECT 'artist' AS table_name, artist_id AS row_id, 'artist_id' AS column_name FROM a WHERE bad_id
+UNION ALL SELECT 'artist', artist_id, 'artist_name' FROM a WHERE bad_name
+UNION ALL SELECT 'song', song_id, 'song_id' FROM s WHERE bad_id
+UNION ALL SELECT 'song', song_id, 'artist_id' FROM s WHERE bad_artist
+UNION ALL SELECT 'song', song_id, 'song_name' FROM s WHERE length(song_name) > 255
+UNION ALL SELECT 'song', song_id, 'page_link' FROM s WHERE length(page_link) > 1000
+"""

@@ -50,6 +50,14 @@ def train_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "target string, n_train long, auc_test double")
 
 
+def classifier_threshold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out hits and errors of both classifiers at every threshold, to choose thresholds by."""
+    stages = stages_for(spark, tables_dir)
+    # Only a null body has no features at all.
+    held_out = stages.training().where((F.col("half") == "test") & (F.size("features") > 0))
+    return ops.threshold_counts(ops.score(stages.model(), held_out))
+
+
 def cross_validate(spark: SparkSession, tables_dir: str, grid=(ops.REG_PARAM,)) -> DataFrame:
     """Five-fold search over the penalty for each classifier, on the fitting half."""
     stages = stages_for(spark, tables_dir)

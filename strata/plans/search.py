@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.constants import ASCII_PUNCTUATION
 from strata.operators import search as ops
@@ -81,10 +83,11 @@ def search_page_info(spark: SparkSession, tables_dir: str, query: str = DEFAULT_
 
 @dataclass
 class SearchIndex:
-    """A written index: postings and weights, and the version that names them."""
+    """A written index: postings, weights and indexed songs, and the version that names them."""
     version: str
     postings: DataFrame
     weights: DataFrame
+    songs: DataFrame
 
 
 def build_search_index(spark: SparkSession, songs: DataFrame, root: str, version: str) -> SearchIndex:
@@ -95,19 +98,54 @@ def build_search_index(spark: SparkSession, songs: DataFrame, root: str, version
     in very many songs still spreads over several files.
     """
     store = StageStore(spark, root)
-    postings = store.table("postings", version, lambda: ops.term_counts(songs))
+    indexed = store.table("indexed_songs", version, lambda: songs.select("song_id"))
+    return _weighted(store, version, indexed, store.table("postings", version, lambda: ops.term_counts(songs)))
 
+
+def _weighted(store: StageStore, version: str, songs: DataFrame, postings: DataFrame) -> SearchIndex:
     def weights_build() -> DataFrame:
         w = ops.tfidf_index(postings, songs)
         return w.repartitionByRange("token", "song_id").sortWithinPartitions("token", "song_id")
 
-    weights = store.table("weights", version, weights_build)
-    return SearchIndex(version, postings, weights)
+    return SearchIndex(version, postings, store.table("weights", version, weights_build), songs)
+
+
+def update_search_index(spark: SparkSession, index: SearchIndex, changed: DataFrame, withdrawn: DataFrame,
+                        root: str) -> SearchIndex:
+    """The index after a delivery of new and changed songs and the ids of ``withdrawn`` ones.
+
+    ``changed`` (song_id, lyrics) holds every row of the songs in it; a song in both is
+    withdrawn.  Only delivered lyrics are read.  The postings of all other songs are carried
+    over, while every weight is computed anew, because it depends on the number of songs.
+    The version is a digest of the songs and postings, so a delivery that changes nothing
+    finds the index it had, and rankings saved for another version are never served.
+    """
+    gone = withdrawn.select("song_id")
+    delivered = changed.join(gone, "song_id", "left_anti")
+    touched = gone.unionByName(changed.select("song_id"))
+    store = StageStore(spark, root)
+    draft = f"draft-{uuid.uuid4().hex[:12]}"
+    songs = store.table("indexed_songs", draft, lambda: index.songs.join(touched, "song_id", "left_anti")
+                          .unionByName(delivered.select("song_id")))
+    postings = store.table("postings", draft, lambda: index.postings.join(touched, "song_id", "left_anti")
+                             .unionByName(ops.term_counts(delivered)))
+    version = _content_version(songs, postings)
+    if version == _content_version(index.songs, index.postings):
+        return index
+    return _weighted(store, version, songs, postings)
+
+
+def _content_version(songs: DataFrame, postings: DataFrame) -> str:
+    """A digest of the rows of both tables, whatever their order; repeated rows count."""
+    def digest(df: DataFrame) -> list:
+        sums = [F.sum(F.xxhash64(F.lit(i), *df.columns).cast("decimal(38,0)")) for i in range(2)]
+        return [str(v) for v in df.agg(F.count(F.lit(1)), *sums).first()]
+    return fingerprint("search-index content", digest(songs), digest(postings.select("song_id", "token", "count")))
 
 
 def _index_for(spark: SparkSession, tables_dir: str) -> SearchIndex:
     songs, _ = _songs_artists(spark, tables_dir)
-    version = fingerprint("search-index", 1, fs.source_signature(spark, table_path(tables_dir, "songs")))
+    version = fingerprint("search-index", 2, fs.source_signature(spark, table_path(tables_dir, "songs")))
     return build_search_index(spark, songs, work_path(spark, "search_index"), version)
 
 

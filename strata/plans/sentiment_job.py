@@ -3,7 +3,8 @@
 Stages, each kept with a fingerprint of its inputs and settings:
 
 1. columnar copies of the three inputs (only the columns the job reads);
-2. training rows: hand labels joined to comments, 0/1 targets, n-gram features, halves;
+2. training rows: hand labels joined to comments, 0/1 targets, n-gram features, halves,
+   read from the inputs themselves, so that training alone copies nothing;
 3. the model unit: vocabulary on all training rows and two logistic regressions on
    the 'train' half, with held-out ROC AUC recorded for each;
 4. scored rows: story comments passing the sarcasm-quote filter, scored and thresholded;
@@ -15,11 +16,16 @@ A stage's fingerprint includes its predecessors' fingerprints, so a changed inpu
 or setting rebuilds that stage and every later one, while a rerun with nothing
 changed reuses everything and computes nothing new.  A stop at any point leaves
 at most a half-written attempt folder without a marker, which is never read.
+
+Later deliveries of comments and stories are scored by the saved model unit and added
+to the facts; what was scored before stays as it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +35,7 @@ from strata.operators import sentiment as ops
 from strata.operators.models import FittedModels, evaluate_held_out, scoring_rows, training_rows
 from strata.session import work_path
 from strata.sources import fs, model_store
-from strata.sources.sinks import write_csv_report
+from strata.sources.sinks import read_csv_report, write_csv_report
 from strata.sources.stages import StageStore, fingerprint
 from strata.sources.tables import table_path
 
@@ -39,13 +45,15 @@ INPUT_COLUMNS = {
     "comment_labels": ("Input_id", "labeldem", "labelgop", "labeldjt"),
 }
 
+# Report name to its shares and the column that names and orders its lines.
 REPORTS = {
-    "by_submission": (ops.sentiment_by_submission, ["submission_id"]),
-    "by_day": (ops.sentiment_by_day, ["date"]),
-    "by_state": (ops.sentiment_by_state, ["state"]),
-    "by_comment_score": (ops.sentiment_by_comment_score, ["comment_score"]),
-    "by_story_score": (ops.sentiment_by_story_score, ["story_score"]),
+    "story": (ops.sentiment_by_submission, "submission_id"),
+    "day": (ops.sentiment_by_day, "date"),
+    "state": (ops.sentiment_by_state, "state"),
+    "comment_score": (ops.sentiment_by_comment_score, "comment_score"),
+    "story_score": (ops.sentiment_by_story_score, "story_score"),
 }
+TOP_REPORTS = {"top_positive": "pos_percent", "top_negative": "neg_percent"}
 
 
 @dataclass(frozen=True)
@@ -54,6 +62,7 @@ class JobSettings:
     reg_param: float = model_ops.REG_PARAM
     max_iter: int = model_ops.MAX_ITER
     seed: int = 0
+    fit_rows: int = model_ops.FIT_ROWS
     pos_threshold: float = ops.POS_THRESHOLD
     neg_threshold: float = ops.NEG_THRESHOLD
     drop: str = "both"
@@ -86,41 +95,41 @@ class SentimentStages:
         self.store = StageStore(spark, root)
         self.cfg = asdict(settings)
         self._copies: dict[str, DataFrame] | None = None
-        self._fps: dict[str, str] = {}
+        self._fps = {name: self.input_fp(name, path) for name, path in inputs.items()}
         self._memo: dict[str, object] = {}
 
+    def input_fp(self, name: str, path: str) -> str:
+        return fingerprint("copy", name, INPUT_COLUMNS[name], fs.source_signature(self.spark, path))
+
+    def source(self, name: str, path: str) -> DataFrame:
+        return self.spark.read.parquet(path).select(*INPUT_COLUMNS[name])
+
     def copies(self) -> dict[str, DataFrame]:
         if self._copies is None:
-            self._copies = {}
-            for name, cols in INPUT_COLUMNS.items():
-                self._fps[name] = fingerprint("copy", name, cols, fs.source_signature(self.spark, self.inputs[name]))
-                self._copies[name] = self.store.table(
-                    f"copy_{name}", self._fps[name],
-                    lambda n=name, c=cols: self.spark.read.parquet(self.inputs[n]).select(*c))
+            self._copies = {name: self.store.table(f"copy_{name}", self._fps[name],
+                                                   lambda n=name: self.source(n, self.inputs[n]))
+                            for name in INPUT_COLUMNS}
         return self._copies
 
     def fp(self, stage: str) -> str:
-        self.copies()
         if stage == "training":
             return fingerprint("training", self._fps["comments"], self._fps["comment_labels"], self.cfg["seed"])
         if stage == "model":
-            return fingerprint("model", self.fp("training"), self.cfg["min_df"], self.cfg["reg_param"],
-                               self.cfg["max_iter"])
+            return fingerprint("bounded model", self.fp("training"), self.cfg["min_df"], self.cfg["reg_param"],
+                               self.cfg["max_iter"], self.cfg["fit_rows"])
         if stage == "scored":
             return fingerprint("scored rows", self.fp("model"), self._fps["comments"], self._fps["submissions"],
                                self.cfg["pos_threshold"], self.cfg["neg_threshold"], self.cfg["drop"])
         if stage == "facts":
             return fingerprint("facts", self.fp("scored"))
-        if stage == "reports":
-            return fingerprint("reports", self.fp("facts"))
         raise KeyError(stage)
 
     def training(self) -> DataFrame:
         if "training" not in self._memo:
-            c = self.copies()
             self._memo["training"] = self.store.table(
                 "training", self.fp("training"),
-                lambda: training_rows(c["comments"], c["comment_labels"], self.settings.seed))
+                lambda: training_rows(*(self.source(n, self.inputs[n]) for n in ("comments", "comment_labels")),
+                                      self.settings.seed))
         return self._memo["training"]
 
     def model_path(self) -> str:
@@ -129,11 +138,12 @@ class SentimentStages:
             settings = self.settings
 
             def build_model(folder: str) -> dict:
-                vectorizer = model_ops.fit_count_vectorizer(training, min_df=settings.min_df)
-                unit = model_ops.train_unit(training.where(F.col("half") == "train"), vectorizer,
-                                            settings.reg_param, settings.max_iter)
+                fitting = model_ops.fitting_rows(training, settings.fit_rows)
+                vectorizer = model_ops.fit_count_vectorizer(training, min_df=settings.min_df, fitted_on=fitting)
+                unit = model_ops.train_unit(fitting, vectorizer, settings.reg_param, settings.max_iter)
                 model_store.save_unit(self.spark, unit, folder)
-                held_out = evaluate_held_out(self.spark, FittedModels(vectorizer, unit, training)).collect()
+                fitted = FittedModels(vectorizer, unit, training, settings.fit_rows)
+                held_out = evaluate_held_out(self.spark, fitted).collect()
                 return {"auc_test": {r.target: r.auc_test for r in held_out}, "n_train": held_out[0].n_train}
 
             self._memo["model_path"] = self.store.build_path("model", self.fp("model"), build_model)
@@ -152,16 +162,17 @@ class SentimentStages:
 
     def scored(self) -> DataFrame:
         if "scored" not in self._memo:
-            c, unit, settings = self.copies(), self.model(), self.settings
-
-            def build_scored() -> DataFrame:
-                rows = scoring_rows(c["comments"], c["submissions"], settings.drop)
-                scored = model_ops.score(unit, rows).drop("features")
-                return ops.threshold_labels(scored, settings.pos_threshold, settings.neg_threshold)
-
-            self._memo["scored"] = self.store.table("scored", self.fp("scored"), build_scored)
+            c = self.copies()
+            self.model()
+            self._memo["scored"] = self.store.table("scored", self.fp("scored"),
+                                                    lambda: self.score(c["comments"], c["submissions"]))
         return self._memo["scored"]
 
+    def score(self, comments: DataFrame, submissions: DataFrame) -> DataFrame:
+        """Comments with a story among ``submissions``, scored and thresholded by the saved model unit."""
+        scored = model_ops.score(self.model(), scoring_rows(comments, submissions, self.settings.drop))
+        return ops.threshold_labels(scored.drop("features"), self.settings.pos_threshold, self.settings.neg_threshold)
+
     def facts(self) -> DataFrame:
         if "facts" not in self._memo:
             scored = self.scored()
@@ -169,18 +180,42 @@ class SentimentStages:
         return self._memo["facts"]
 
     def reports(self) -> dict[str, str]:
-        facts, submissions = self.facts(), self.copies()["submissions"]
+        return self.write_reports(self.facts(), self.copies()["submissions"], self.fp("facts"))
 
+    def write_reports(self, facts: DataFrame, submissions: DataFrame, facts_fp: str) -> dict[str, str]:
+        """The folder of each of the seven reports on ``facts``, written unless they exist."""
         def build_reports(folder: str) -> None:
-            for name, (report, order) in REPORTS.items():
-                write_csv_report(report(facts), f"{folder}/{name}", order)
+            for name, (report, line) in REPORTS.items():
+                write_csv_report(report(facts), f"{folder}/{name}", [F.col(line).asc_nulls_last()])
             stories = ops.story_sentiment(ops.sentiment_by_submission(facts), submissions)
-            for name, by in (("top_positive", "pos_percent"), ("top_negative", "neg_percent")):
+            for name, by in TOP_REPORTS.items():
                 write_csv_report(ops.top_stories(stories, by), f"{folder}/{name}",
                                  [F.col(by).desc(), "submission_id", F.col("title").asc_nulls_last()])
 
-        root = self.store.build_path("reports", self.fp("reports"), build_reports)
-        return {n: f"{root}/{n}" for n in [*REPORTS, "top_positive", "top_negative"]}
+        root = self.store.build_path("reports", fingerprint("seven reports", facts_fp), build_reports)
+        return {n: f"{root}/{n}" for n in [*REPORTS, *TOP_REPORTS]}
+
+    def append(self, deliveries: Sequence[dict[str, str]]) -> JobResult:
+        """Extend the facts by later ``deliveries`` (paths of comments and submissions), in their order.
+
+        A new comment meets all stories so far, an older one only the new stories, so every
+        pair is scored once, by the classifiers saved for the first inputs.  A delivery that
+        was taken in before is reused; one that a stop cut short is taken in again from its start.
+        """
+        self.model()
+        facts, fp = self.facts(), self.fp("facts")
+        comments, submissions = self.copies()["comments"], self.copies()["submissions"]
+        for delivery in deliveries:
+            fps = {n: self.input_fp(n, delivery[n]) for n in ("comments", "submissions")}
+            new = {n: self.store.table(f"copy_{n}", fps[n], lambda n=n: self.source(n, delivery[n])) for n in fps}
+            every_story = submissions.unionByName(new["submissions"])
+            fp = fingerprint("append", fp, fps)
+            added = self.store.table("facts", fp, lambda: ops.sentiment_facts(
+                self.score(new["comments"], every_story).unionByName(self.score(comments, new["submissions"]))))
+            facts, submissions = facts.unionByName(added), every_story
+            comments = comments.unionByName(new["comments"])
+        reports = self.write_reports(facts, submissions, fp)
+        return JobResult(facts, reports, self.metrics(), list(self.store.built), list(self.store.reused))
 
 
 def run_sentiment_job(spark: SparkSession, inputs: dict[str, str], root: str,
@@ -214,6 +249,30 @@ def sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_sentiment_job(spark, job_inputs(tables_dir), work_path(spark, "sentiment_job")).facts
 
 
+def read_reports(spark: SparkSession, reports: dict[str, str]) -> DataFrame:
+    """Every line of the job's reports: ``report, position, value, title, pos_percent, neg_percent``.
+
+    ``position`` counts a report's lines from 1, and ``value`` is the story, day, state or
+    score that a line is about.
+    """
+    # A report is one file read by one task; the low 33 bits of the generated id count its rows.
+    position = (F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1).cast("int")
+    lines = []
+    for name, path in reports.items():
+        title = "title string, " if name in TOP_REPORTS else ""
+        report = read_csv_report(spark, path, f"{REPORTS.get(name, REPORTS['story'])[1]} string, {title}"
+                                              "pos_percent double, neg_percent double")
+        lines.append(report.select(
+            F.lit(name).alias("report"), position.alias("position"), F.col(report.columns[0]).alias("value"),
+            (F.col("title") if title else F.lit(None).cast("string")).alias("title"), "pos_percent", "neg_percent"))
+    return reduce(DataFrame.unionByName, lines)
+
+
+def sentiment_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the job and read its seven CSV reports back, line by line."""
+    return read_reports(spark, run_sentiment_job(spark, job_inputs(tables_dir), work_path(spark, "sentiment_job")).reports)
+
+
 def sentiment_job_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the job, then rerun it: the rerun reuses every finished stage and returns the same facts."""
     root = work_path(spark, "sentiment_job")

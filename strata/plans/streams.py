@@ -14,17 +14,15 @@ from strata.streaming.sinks import SnapshotSink
 
 def ridership_by_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour-of-day rider totals over transit_rides read as a stream."""
-    root = fresh_path(spark, "streams", "ridership")
-    sink = SnapshotSink(f"{root}/sink")
-    ridership.run_hourly_totals(stream_table(spark, tables_dir, "transit_rides"), f"{root}/checkpoint", sink)
+    sink = SnapshotSink(fresh_path(spark, "streams", "ridership"))
+    ridership.run_hourly_totals(stream_table(spark, tables_dir, "transit_rides"), sink)
     return ridership.current_totals(spark, sink)
 
 
 def sentiment_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sentiment shares of comments read as a stream, scored by the saved model unit."""
-    root = fresh_path(spark, "streams", "scoring")
     unit = model_store.load_unit(spark, stages_for(spark, tables_dir).model_path())
-    sink = SnapshotSink(f"{root}/sink")
+    sink = SnapshotSink(fresh_path(spark, "streams", "scoring"))
     scoring.run_daily_shares(stream_table(spark, tables_dir, "comments"),
-                             read_table(spark, tables_dir, "submissions"), unit, f"{root}/checkpoint", sink)
+                             read_table(spark, tables_dir, "submissions"), unit, sink)
     return scoring.current_shares(spark, sink)

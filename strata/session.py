@@ -83,18 +83,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder, for output made in this run."""
     return work_path(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
-
-
-def local_dir_for(path: str) -> str | None:
-    """The local directory behind a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def ensure_local_dir(path: str) -> None:
-    local = local_dir_for(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)

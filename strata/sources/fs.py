@@ -8,6 +8,7 @@ small marker files; bulk data always moves through DataFrame readers and writers
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -17,11 +18,6 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` holding ``text``; fails if it already exists."""
     fs, hpath = _fs_and_path(spark, path)
@@ -63,14 +59,14 @@ def source_signature(spark: SparkSession, path: str) -> str:
     """Sizes and modification times of the files under ``path``.
 
     Changing, adding or removing an input file changes the signature, so it is a
-    cheap fingerprint of an input table that needs no scan of its rows.
+    cheap fingerprint of an input table that needs no scan of its rows.  Spark lists the
+    files and folds their entries; their contents are not read.
     """
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return f"{path}:absent"
-    parts = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        status = files.next()
-        parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
-    return "|".join(sorted(parts))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    entry = F.struct("path", "length", "modificationTime")
+    found = files.agg(F.count("path").alias("n"), F.bit_xor(F.xxhash64(entry)).alias("low"),
+                      F.bit_xor(F.xxhash64(F.lit("again"), entry)).alias("high")).first()
+    return f"{path}:{found.n}:{found.low}:{found.high}"

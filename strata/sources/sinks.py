@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# An unquoted empty field is read as this text, which stands for null, and a quoted one as empty text.
+READ_NULL = "\x00null\x00"
 
 
 def write_csv_report(df: DataFrame, path: str, order_by: Sequence[Column | str],
@@ -26,4 +29,5 @@ def write_csv_report(df: DataFrame, path: str, order_by: Sequence[Column | str],
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a report written by :func:`write_csv_report` by its header into ``schema``."""
-    return spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
+    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("enforceSchema", "false")
+            .option("nullValue", READ_NULL).schema(schema).csv(path))

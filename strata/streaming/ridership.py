@@ -16,11 +16,10 @@ from strata.streaming.sinks import SnapshotSink
 RESULT_SCHEMA = "hour int, trips long"
 
 
-def run_hourly_totals(rides: DataFrame, checkpoint: str, sink: SnapshotSink,
-                      available_now: bool = True) -> None:
-    """Process the stream ``rides`` into ``sink``, resuming from ``checkpoint``."""
+def run_hourly_totals(rides: DataFrame, sink: SnapshotSink, available_now: bool = True) -> None:
+    """Process the stream ``rides`` into ``sink``, resuming where the sink's last run stopped."""
     writer = (trips_by_hour(rides).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(sink.write))
+              .option("checkpointLocation", sink.checkpoint).foreachBatch(sink.write))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:

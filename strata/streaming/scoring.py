@@ -28,9 +28,9 @@ def daily_shares(comments: DataFrame, submissions: DataFrame, unit: PipelineMode
 
 
 def run_daily_shares(comments: DataFrame, submissions: DataFrame, unit: PipelineModel,
-                     checkpoint: str, sink: SnapshotSink) -> None:
+                     sink: SnapshotSink) -> None:
     query = (daily_shares(comments, submissions, unit).writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint).foreachBatch(sink.write)
+             .option("checkpointLocation", sink.checkpoint).foreachBatch(sink.write)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -3,7 +3,8 @@
 Each epoch is written once under its own folder with a finished marker; a
 replayed epoch after a restart finds the marker and writes nothing, so the sink
 is idempotent and a restart neither loses nor double-counts rows.  Readers take
-the newest finished epoch.
+the newest finished epoch.  Epoch numbers start again with every new checkpoint, so a
+sink names the one checkpoint that belongs to its folder.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from strata.sources.stages import StageStore
 class SnapshotSink:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self.checkpoint = f"{self.root}/checkpoint"
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
         store = StageStore(batch.sparkSession, self.root)

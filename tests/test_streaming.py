@@ -34,10 +34,10 @@ def test_ridership_stream_is_order_free_and_restartable(spark, sf001):
     source, sink = f"{root}/source", SnapshotSink(f"{root}/sink")
     _arrive(f"{root}/parts", source, names[:3])
     stream = spark.readStream.schema(rides.schema).option("maxFilesPerTrigger", "1").parquet(source)
-    ridership.run_hourly_totals(stream, f"{root}/checkpoint", sink)
+    ridership.run_hourly_totals(stream, sink)
     _arrive(f"{root}/parts", source, names[3:])
     # A restart resumes from the checkpoint; the first three files are not counted again.
-    ridership.run_hourly_totals(stream, f"{root}/checkpoint", sink)
+    ridership.run_hourly_totals(stream, sink)
     got = sorted(spark_rows(ridership.current_totals(spark, sink)))
     assert got == sorted(spark_rows(transit.trips_by_hour(rides)))
 
@@ -96,7 +96,7 @@ def test_scoring_stream_equals_batch(spark, sf001):
     root = fresh_path(spark, "score-test")
     sink = SnapshotSink(f"{root}/sink")
     stream = stream_table(spark, sf001, "comments")
-    scoring.run_daily_shares(stream, submissions, unit, f"{root}/checkpoint", sink)
+    scoring.run_daily_shares(stream, submissions, unit, sink)
     got = sorted(spark_rows(scoring.current_shares(spark, sink)))
     assert got == sorted(spark_rows(scoring.daily_shares(comments, submissions, unit)))
     assert all(r[0] != (0, "") for r in got)
