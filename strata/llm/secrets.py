@@ -23,19 +23,33 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class Rule:
     """``pattern`` must be ASCII.  A match is dropped, though it still takes up its text, if fewer
-    than ``least`` characters follow up to its end once it first could have ended (that one included)."""
+    than ``least`` characters follow up to its end once it first could have ended (that one included).
+    Text that fits ``rest`` right after ``pattern`` belongs to the match; a match may do without it."""
 
     kind: str
     pattern: str
     least: int = 1
+    rest: str = ""
 
+    def whole(self) -> str:
+        return f"{self.pattern}(?:{self.rest})?" if self.rest else self.pattern
+
+
+# What stands between the lines of a key: white space, quotes, escapes and signs that mark lines.
+_BREAK = r"""(?:\\[nr]|[\x09-\x0D\x20"'\\#*>,|])+"""
+# The rest of a private key, up to its last line.  Where that line is missing, it is the long runs
+# of base64, with the headers of an encrypted key before them and one shorter run after them.
+_KEY_BODY = (
+    r"(?:-?[^\x00-])*-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type: 4,ENCRYPTED|DEK-Info: [A-Z0-9a-f,-]+))*"
+    rf"(?:{_BREAK}[A-Za-z0-9+/=]{{20,}})+(?:{_BREAK}[A-Za-z0-9+/=]+)?")
 
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""", 8),
     Rule("access", r"AKIA[A-Z0-9]+", 12),
     Rule("hex", r"[0-9a-f]{32,}"),
     Rule("platform", r"gh[pousr]_[A-Za-z0-9]+", 36),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=_KEY_BODY),
 )
 MASK = "[secret]"
 
@@ -211,7 +225,7 @@ class Scanner:
 
 def _compiled(rules: tuple[Rule, ...]):
     begins = compile_rules([r.pattern for r in rules], backwards=True, anywhere=True)
-    return begins, [compile_rules([r.pattern], backwards=False, anywhere=False) for r in rules]
+    return begins, [compile_rules([r.whole()], backwards=False, anywhere=False) for r in rules]
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
