@@ -31,8 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """The document with the lowest id of each group of near copies, which share four fifths of their shingles."""
+    return _without(docs, near_duplicates(docs, min_pct=80).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from strata.llm.words import LOWER, find_words, hash_windows, hash_words, mix, s
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PCT = 85
-# 28 bands of 7 values: two texts at similarity 0.85 share no band once in 50,000 times.
-BANDS, ROWS = 28, 7
+# Values of a signature, and how often two texts at the least similarity may share no band.
+SIGNATURE, MISSED = 196, 1 / 50_000
 # Texts whose words are hashed together, in bytes.
 SLAB_BYTES = 4 << 20
 # Largest part of a candidate group that one task compares: documents and shingles.
@@ -84,22 +84,34 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
-def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = list(batch["text"])
-        for part in slabs((len(t or b"") for t in texts), SLAB_BYTES):
-            values, first = shingle_sets(texts[part])
-            signs = super_min_hash(values, first, BANDS * ROWS)
-            bands = np.zeros((len(signs), BANDS), np.uint64)
-            for row in range(ROWS):
-                bands = mix(bands + signs[:, row::ROWS] + np.uint64(1))
-            bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].iloc[part].array,
-                "n_shingles": np.diff(first),
-                "set_a": _sums(mix(values), first).view(np.int64),
-                "set_b": _sums(mix(values ^ np.uint64(0x5851F42D4C957F2D)), first).view(np.int64),
-                "bands": list(bands)})
+def band_shape(min_pct: int) -> tuple[int, int]:
+    """How many bands a signature is cut into, and the values in each: the longest bands, which
+    bring the fewest candidates, that miss at most ``MISSED`` of the pairs at ``min_pct``."""
+    for rows in range(SIGNATURE, 1, -1):
+        bands = SIGNATURE // rows
+        if (1 - (min_pct / 100) ** rows) ** bands <= MISSED:
+            return bands, rows
+    return SIGNATURE, 1
+
+
+def _sketches(n_bands: int, n_rows: int):
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = list(batch["text"])
+            for part in slabs((len(t or b"") for t in texts), SLAB_BYTES):
+                values, first = shingle_sets(texts[part])
+                signs = super_min_hash(values, first, n_bands * n_rows)
+                bands = np.zeros((len(signs), n_bands), np.uint64)
+                for row in range(n_rows):
+                    bands = mix(bands + signs[:, row::n_rows] + np.uint64(1))
+                bands = mix(bands + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[part].array,
+                    "n_shingles": np.diff(first),
+                    "set_a": _sums(mix(values), first).view(np.int64),
+                    "set_b": _sums(mix(values ^ np.uint64(0x5851F42D4C957F2D)), first).view(np.int64),
+                    "bands": list(bands)})
+    return sketch
 
 
 class Groups:
@@ -186,7 +198,7 @@ def near_duplicates(docs: DataFrame, min_pct: int = MIN_SIMILARITY_PCT) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sketches = save(docs.mapInPandas(
-        _sketches, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
+        _sketches(*band_shape(min_pct)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
     named = ["n_shingles", "set_a", "set_b"]
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*named).agg(
         F.min("doc_id").alias("class_id"), F.min("bands").alias("bands"))

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from strata.llm.graph import connected_components
-from strata.llm.near_dedup import near_duplicates, super_min_hash
+from strata.llm.near_dedup import band_shape, near_duplicates, super_min_hash
 from strata.llm.words import mix
 
 SCHEMA = "doc_id long, text string, n_shingles string, component_id string"
@@ -65,6 +65,13 @@ def test_repeated_and_missing_ids_keep_their_rows(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_bands_follow_the_least_similarity():
+    assert (band_shape(80), band_shape(85)) == ((39, 5), (28, 7))
+    for pct in range(10, 101):
+        bands, rows = band_shape(pct)
+        assert bands * rows <= 196 and (1 - (pct / 100) ** rows) ** bands <= 1 / 50_000
+
+
 def test_signatures_estimate_similarity():
     values = mix(np.arange(3000, dtype=np.uint64))
     a, b = super_min_hash(np.concatenate([values[:2000], values[500:]]), np.array([0, 2000, 4500]), 196)
