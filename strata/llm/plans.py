@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import benchmark_leaks
+from strata.llm.language import fit_profiles, identify_language
+from strata.llm.lexical_search import best_documents
 from strata.llm.mixing import count_tokens, fit_bit_model, score_texts
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.packing import pack_documents, read_vocabulary
@@ -13,8 +15,10 @@ from strata.llm.quality import passes, quality_ledger
 from strata.llm.repeated_bytes import remove_repeated_bytes
 from strata.llm.repeated_windows import remove_repeated_windows
 from strata.llm.secrets import find_secrets
+from strata.llm.stages import save
 from strata.llm.toxicity import fit_toxicity, toxic_passages
 from strata.llm.warc import assemble_captures, read_records, write_captures
+from strata.llm.whitening import fit_whitening, identity_error, whiten
 from strata.sources.tables import read_table
 
 
@@ -99,3 +103,30 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that occur more than once."""
     return remove_repeated_bytes(read_table(spark, tables_dir, "documents"), with_text=False)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by profiles of three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = identify_language(docs, fit_profiles(docs.where(~_held_out(4, 2))))
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finite embedding in up to 32 uncorrelated components of variance 1.
+
+    Entries are rounded down to 64ths, which makes the means and deviations exact.
+    """
+    finite = "embedding is not null and forall(embedding, c -> coalesce(abs(c) < double('infinity'), false))"
+    entry = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = save(read_table(spark, tables_dir, "embeddings").where(finite).select("vec_id", entry.alias("vector")), "vectors")
+    model = fit_whitening(vectors)
+    error = identity_error(vectors, model)
+    return whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", "explained",
+        F.lit(error).alias("identity_error"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
