@@ -115,10 +115,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every finite embedding in up to 32 uncorrelated components of variance 1.
 
-    Entries are rounded down to 64ths, which makes the means and deviations exact.
+    Entries are rounded down to 64ths, which makes the means and deviations exact.  Entries
+    beyond 10^10 count as that much, so that sums fit a long.
     """
     finite = "embedding is not null and forall(embedding, c -> coalesce(abs(c) < double('infinity'), false))"
-    entry = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    entry = F.transform("embedding", lambda c: F.floor(F.greatest(F.lit(-1e10), F.least(F.lit(1e10), c.cast("double"))) * 64) + 1_000_000)
     vectors = save(read_table(spark, tables_dir, "embeddings").where(finite).select("vec_id", entry.alias("vector")), "vectors")
     model = fit_whitening(vectors)
     error = identity_error(vectors, model)

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from strata.llm.plans import whitened_embeddings
 from strata.llm.whitening import fit_whitening, identity_error, whiten
 
 SCHEMA = "vec_id long, vector array<long>, component string"
@@ -56,3 +57,15 @@ def test_deviations_beyond_a_long_are_null(spark):
     table = vectors(spark, [(1, [0, 0]), (2, [4_000_000_000, 1]), (3, [5, 9])])
     found = whiten(table, fit_whitening(table)).collect()
     assert {r.vec_id: r.deviation is None for r in found} == {1: True, 2: True, 3: True}
+
+
+def test_embeddings_with_entries_that_are_no_numbers_are_left_out(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(c) for c in v]) for i, v in enumerate(rng.normal(size=(50, 3)))]
+    bad = [(100, None), (101, [1.0, None, 2.0]), (102, [float("nan"), 0.0, 0.0]), (103, [0.0, float("-inf"), 0.0])]
+    spark.createDataFrame(rows + bad, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = whitened_embeddings(spark, str(tmp_path)).collect()
+    assert sorted((r.vec_id, r.component) for r in found) == [(i, k) for i in range(50) for k in (1, 2, 3)]
+    assert all(r.n == 50 and r.identity_error < 1e-9 for r in found)
+    spark.createDataFrame([(200, [3e38, 0.0, 1.0])], "vec_id long, embedding array<float>").write.mode("append").parquet(f"{tmp_path}/embeddings.parquet")
+    assert whitened_embeddings(spark, str(tmp_path)).select("vec_id").distinct().count() == 51
