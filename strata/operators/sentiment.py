@@ -135,3 +135,40 @@ def top_stories(stories: DataFrame, by: str, k: int = 10) -> DataFrame:
     """The ``k`` stories with the largest ``by`` share, ties by id then title."""
     return stories.orderBy(F.col(by).desc(), F.col("submission_id").asc(),
                            F.col("title").asc_nulls_last()).limit(k)
+
+
+REPLICATES = 1000
+# Chance of being drawn at most 0, 1, ... times when as many are drawn, with replacement, as there are.
+DRAWN_AT_MOST = (0.36787944, 0.73575888, 0.91969860, 0.98101184, 0.99634015, 0.99940582, 0.99991676, 0.99998975)
+
+
+def share_intervals(facts: DataFrame, key: str, name: str, cluster: str = "submission_id") -> DataFrame:
+    """``name, stories, pos_percent, pos_low, pos_high, neg_percent, neg_low, neg_high``: 95% intervals of both shares.
+
+    Facts of one ``cluster`` resemble each other, so whole clusters are drawn again: every resample
+    gives each cluster a weight from a Poisson distribution with mean 1, taken from a hash, and the
+    bounds are quantiles of the shares of ``REPLICATES`` resamples.  Clusters are weighed one by one
+    and only sums for each key and resample leave a task, so all resamples take one aggregation.
+    """
+    clusters = facts.groupBy(F.col(key).alias(name), cluster).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("pos_label").alias("pos"), F.sum("neg_label").alias("neg"))
+    luck = F.pmod(F.xxhash64(name, cluster, "replicate"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    drawn = clusters.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(REPLICATES)))).withColumn("luck", luck) \
+        .withColumn("times", sum((F.when(F.col("luck") >= p, 1).otherwise(0) for p in DRAWN_AT_MOST), F.lit(0)))
+    shares = drawn.groupBy(name, "replicate").agg(*(
+        F.try_divide(F.sum(F.col("times") * F.col(c)), F.sum(F.col("times") * F.col("n"))).alias(c) for c in ("pos", "neg")))
+    bounds = shares.groupBy(name).agg(*(F.percentile(c, F.lit(q)).alias(f"{c}_{side}")
+                                        for c in ("pos", "neg") for side, q in (("low", 0.025), ("high", 0.975))))
+    seen = clusters.groupBy(name).agg(F.count(F.lit(1)).alias("stories"), *(
+        (F.sum(c) / F.sum("n")).alias(f"{c}_percent") for c in ("pos", "neg")))
+
+    def bound(column: str) -> Column:  # of one cluster, every resample may be empty
+        return F.coalesce(column, f"{column[:3]}_percent").alias(column)
+
+    return seen.join(bounds, name).select(name, "stories", "pos_percent", bound("pos_low"), bound("pos_high"),
+                                          "neg_percent", bound("neg_low"), bound("neg_high"))
+
+
+def state_intervals(facts: DataFrame) -> DataFrame:
+    """How far the shares of :func:`sentiment_by_state` can be trusted."""
+    return share_intervals(valid_state_filter(facts, "state"), "state", "state")

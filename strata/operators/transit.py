@@ -7,7 +7,7 @@ reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.time import weekday_index
@@ -59,3 +59,28 @@ def occupancy_weather(occupancy: DataFrame, weather: DataFrame,
     w = weather.where(F.col("condition").isin(list(conditions))).select("station", "datetime", "condition")
     return (occupancy.join(w, ["station", "datetime"])
             .select("station", "datetime", "condition", "riders"))
+
+
+def weather_as_of(occupancy: DataFrame, weather: DataFrame) -> DataFrame:
+    """``station, datetime, riders, condition, weather_time``: the latest reading at or before each rider count.
+
+    Readings without condition don't count; of several at one time the first condition by code point
+    does.  Every rider count keeps its row, with nulls where there is no earlier reading.
+
+    Counts and readings of a station are put in order day by day, and each day starts with the last
+    reading of the days before it.  So a busy station spreads over as many tasks as it has days.
+    """
+    readings = weather.where("condition is not null and station is not null").groupBy("station", "datetime") \
+        .agg(F.min("condition").alias("condition")) \
+        .select("station", "datetime", F.lit(None).cast("int").alias("riders"), F.struct(F.col("datetime").alias("time"), "condition").alias("reading"),
+                F.lit(1).alias("place"))
+    counts = occupancy.select("station", "datetime", "riders", F.lit(None).cast(readings.schema["reading"].dataType).alias("reading"),
+                              F.lit(2).alias("place"))
+    rows = readings.unionByName(counts).withColumn("day", F.col("datetime").cast("date"))
+    earlier = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("station", "day").agg(F.max("reading").alias("latest")).select(
+        "station", F.col("day").cast("timestamp_ntz").alias("datetime"), F.lit(None).cast("int").alias("riders"),
+        F.max("latest").over(earlier).alias("reading"), F.lit(0).alias("place"), "day").where("reading is not null")
+    so_far = Window.partitionBy("station", "day").orderBy("datetime", "place").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.unionByName(carried).withColumn("reading", F.max("reading").over(so_far)).where("place = 2").select(
+        "station", "datetime", "riders", "reading.condition", F.col("reading.time").alias("weather_time"))

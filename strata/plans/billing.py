@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import billing as ops
+from strata.operators import fleet
 from strata.sources.tables import read_table
 
 
@@ -34,6 +35,11 @@ def trip_bill_lines(spark: SparkSession, tables_dir: str, year: int = 2018, mont
     return ops.bill_lines(starts, ends, year, month)
 
 
+def trips_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most scooters out at once on each date, and when that was."""
+    return fleet.trips_in_progress(*_logs(spark, tables_dir))
+
+
 _STEP = 60000000
 TRIP_MINUTES_SQL = f"""
 WITH p AS (
@@ -66,3 +72,14 @@ SELECT user_id, trip_id, start_time, least(CAST(1 + 0.15 * trip_length AS DECIMA
 FROM ({TRIP_MINUTES_SQL})
 WHERE start_time >= TIMESTAMP '2018-03-01 00:00:00' AND start_time < TIMESTAMP '2018-04-01 00:00:00'
 """
+
+TRIPS_IN_PROGRESS_SQL = """
+WITH s AS (SELECT DISTINCT trip_id, user_id, time FROM trip_starts),
+e AS (SELECT trip_id, user_id, min(time) AS time FROM trip_ends GROUP BY ALL),
+t AS (SELECT s.time AS a, coalesce(e.time, s.time + INTERVAL 1 DAY) AS b FROM s LEFT JOIN e USING (trip_id, user_id)),
+c AS (SELECT a AS time, 1 AS n FROM t WHERE b > a UNION ALL SELECT b, -1 FROM t WHERE b > a
+      UNION ALL SELECT unnest(generate_series(date_trunc('day', a), b, INTERVAL 1 DAY)), 0 FROM t WHERE b > a),
+r AS (SELECT DISTINCT time, sum(n) OVER (ORDER BY time) AS running FROM c)
+SELECT CAST(time AS DATE) AS day, CAST(max(running) AS BIGINT) AS peak, arg_max(time, (running, -epoch_us(time))) AS peak_time
+FROM r GROUP BY 1 HAVING max(running) > 0
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import discovery
 from strata.operators import integrity as ops
 from strata.session import fresh_path, work_path
 from strata.sources import catalog, fs
@@ -82,6 +83,22 @@ def mvd_missing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 [["subreddit"], ["author_flair_text"]])
 
 
+def dependency_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every minimal functional dependency of the comment and story tables; those without a key call for splitting a table."""
+    tables = {name: read_table(spark, tables_dir, name) for name in ("comments", "submissions")}
+    return spark.createDataFrame(list(discovery.dependency_discovery(tables)),
+                                 "table_name string, determinant string, dependent string, is_key boolean")
+
+
+DOMAIN_TABLES = ("transit_rides", "station_occupancy", "station_weather", "road_conditions", "trip_starts", "trip_ends", "company_tags",
+                 "artists", "songs", "submissions", "comments", "comment_labels")
+
+
+def reference_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns refer to which across all tables, and how completely."""
+    return discovery.reference_discovery({name: read_table(spark, tables_dir, name) for name in DOMAIN_TABLES})
+
+
 def typed_tables(spark: SparkSession, tables_dir: str, namespace: str = "search", replace: bool = False) -> DataFrame:
     """Create the search namespace and tables if absent, load artists and songs into new ones, describe them.
 

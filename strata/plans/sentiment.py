@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.constants import US_STATES
 from strata.operators import sentiment as ops
+from strata.operators import threads
 from strata.sources.tables import read_table
 from strata.sources.views import sql_over_views
 
@@ -62,6 +63,11 @@ def comment_story_join(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_table(spark, tables_dir, "submissions"))
 
 
+def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and depth of the discussion below every comment."""
+    return threads.reply_threads(read_table(spark, tables_dir, "comments"))
+
+
 LABELED_COMMENTS_SQL = """
 SELECT c.id, c.body, l.labeldjt AS label FROM comment_labels l JOIN comments c ON l.Input_id = c.id
 """
@@ -92,3 +98,13 @@ SELECT c.id, s.title, c.author_flair_text, c.created_utc, c.body
 FROM comments c JOIN submissions s ON {STORY_ID_SQL} = s.id WHERE {PASSES_SQL.replace('body', 'c.body')}
 """
 
+
+REPLY_THREADS_SQL = """
+WITH RECURSIVE c AS (SELECT id, min(parent_id) AS parent_id FROM comments GROUP BY id),
+e AS (SELECT c.id, p.id AS up FROM c JOIN c p ON c.parent_id = 't1_' || p.id),
+a AS (SELECT id, up, 1 AS steps, [up] AS path FROM e
+      UNION ALL SELECT a.id, e.up, steps + 1, list_append(path, e.up) FROM a JOIN e ON a.up = e.id WHERE NOT list_contains(path, e.up))
+SELECT c.id, CASE WHEN NOT coalesce(bool_or(a.id = c.id), false) THEN count(a.id) END AS replies,
+       CASE WHEN NOT coalesce(bool_or(a.id = c.id), false) THEN coalesce(max(steps), 0) END AS depth
+FROM c LEFT JOIN a ON a.up = c.id GROUP BY c.id
+"""

@@ -34,6 +34,12 @@ def occupancy_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  read_table(spark, tables_dir, "station_weather"))
 
 
+def weather_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather at each rider count: the station's last reading at or before it."""
+    return ops.weather_as_of(read_table(spark, tables_dir, "station_occupancy"),
+                             read_table(spark, tables_dir, "station_weather"))
+
+
 TRIPS_BY_HOUR_SQL = """
 SELECT CAST(hour(datetime) AS INTEGER) AS hour, CAST(sum(throughput) AS BIGINT) AS trips
 FROM transit_rides GROUP BY 1
@@ -61,3 +67,10 @@ SELECT o.station, o.datetime, w.condition, o.riders
 FROM station_occupancy o JOIN station_weather w ON o.station = w.station AND o.datetime = w.datetime
 WHERE w.condition IN ('sunny', 'rainy')
 """
+
+WEATHER_AS_OF_SQL = """
+WITH w AS (SELECT station, datetime AS weather_time, min(condition) AS condition FROM station_weather
+           WHERE condition IS NOT NULL GROUP BY ALL)
+SELECT o.station, o.datetime, o.riders, w.condition, w.weather_time
+FROM station_occupancy o ASOF LEFT JOIN w ON o.station = w.station AND o.datetime >= w.weather_time
+"""

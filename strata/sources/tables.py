@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.session import fresh_path
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -31,3 +33,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under ``spark.checkpoint.dir`` and read back, so that later steps
+    don't repeat the work behind it, also when an executor is lost."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

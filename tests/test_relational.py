@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from strata.operators import billing, closures, reshape, transit
+from strata.operators import billing, closures, fleet, reshape, transit
 from strata.plans import billing as billing_plans
 from strata.plans import closures as closure_plans
 from strata.plans import reshape as reshape_plans
@@ -16,11 +16,14 @@ CASES = [
     (transit_plans.busiest_weekday_pair, transit_plans.BUSIEST_WEEKDAY_PAIR_SQL, True),
     (transit_plans.top_morning_destinations, transit_plans.TOP_MORNING_DESTINATIONS_SQL, True),
     (transit_plans.occupancy_weather, transit_plans.OCCUPANCY_WEATHER_SQL, False),
+    (transit_plans.weather_as_of, transit_plans.WEATHER_AS_OF_SQL, False),
+    (billing_plans.trips_in_progress, billing_plans.TRIPS_IN_PROGRESS_SQL, False),
     (billing_plans.trip_length, billing_plans.TRIP_LENGTH_SQL, False),
     (billing_plans.trip_charge, billing_plans.TRIP_CHARGE_SQL, False),
     (billing_plans.monthly_bill, billing_plans.MONTHLY_BILL_SQL, False),
     (billing_plans.trip_bill_lines, billing_plans.TRIP_BILL_LINES_SQL, False),
     (reshape_plans.tag_pivot, reshape_plans.TAG_PIVOT_SQL, False),
+    (reshape_plans.common_tag_sets, reshape_plans.COMMON_TAG_SETS_SQL, False),
     (closure_plans.closed_stretches, closure_plans.CLOSED_STRETCHES_SQL, True),
     (closure_plans.closure_share_observed, closure_plans.CLOSURE_SHARE_OBSERVED_SQL, True),
     (closure_plans.closure_share_per_stretch, closure_plans.CLOSURE_SHARE_PER_STRETCH_SQL, True),
@@ -150,3 +153,25 @@ def test_closure_periods_end_at_the_next_open_day(spark):
     day = [dt.date(2018, 1, d) for d in range(1, 10)]
     assert sorted(tuple(r)[2:] for r in closures.closure_periods(reports).collect()) == [
         (day[0], day[4], 3, day[6]), (day[8], day[8], 1, None)]
+
+
+def test_trips_over_midnight_and_quiet_days(spark):
+    """Made-up trips: one over four dates, one that ends as another starts, one that ends before it starts."""
+    starts = spark.createDataFrame([
+        (1, 10, ts("2018-03-01 22:00:00")), (1, 10, ts("2018-03-01 22:00:00")), (2, 10, ts("2018-03-05 08:00:00")),
+        (3, 20, ts("2018-03-05 09:00:00")), (4, 20, ts("2018-03-09 09:00:00"))], "trip_id long, user_id long, time timestamp_ntz")
+    ends = spark.createDataFrame([
+        (1, 10, ts("2018-03-04 00:00:00.000001")), (1, 11, ts("2018-03-02 00:00:00")), (2, 10, ts("2018-03-05 09:00:00")),
+        (3, 20, ts("2018-03-05 10:00:00")), (4, 20, ts("2018-03-09 08:00:00"))], "trip_id long, user_id long, time timestamp_ntz")
+    got = sorted((str(r.day), r.peak, r.peak_time) for r in fleet.trips_in_progress(starts, ends).collect())
+    assert got == [("2018-03-01", 1, ts("2018-03-01 22:00:00")), ("2018-03-02", 1, ts("2018-03-02 00:00:00")),
+                   ("2018-03-03", 1, ts("2018-03-03 00:00:00")), ("2018-03-04", 1, ts("2018-03-04 00:00:00")),
+                   ("2018-03-05", 1, ts("2018-03-05 08:00:00"))]
+
+
+def test_tag_sets_need_one_company_in_twenty(spark):
+    """Of 60 companies, tags of three are common; a missing tag and a repeated row change nothing."""
+    rows = [(c, t) for c in range(3) for t in "ab"] + [(0, "c"), (1, "c"), (0, "a")] + [(c, None) for c in range(60)]
+    df = spark.createDataFrame(rows, "company int, value string")
+    assert [tuple(r) for r in reshape.common_tag_sets(df).collect()] == [("a,b", 2, 3)]
+    assert reshape.common_tag_sets(df.where("value is null")).collect() == reshape.common_tag_sets(df.limit(0)).collect() == []

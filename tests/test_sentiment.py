@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from strata.operators import reports
@@ -12,6 +13,7 @@ CASES = [
     (plans.sarcasm_or_quote_filter, plans.SARCASM_OR_QUOTE_FILTER_SQL),
     (plans.valid_state_filter, plans.VALID_STATE_FILTER_SQL),
     (plans.comment_story_join, plans.COMMENT_STORY_JOIN_SQL),
+    (plans.reply_threads, plans.REPLY_THREADS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -75,3 +77,20 @@ def test_utc_day_ignores_session_zone(spark):
     assert got == {"2018-12-31": 1.0, "2019-01-01": 0.0, None: 1.0}
     series = reports.sentiment_time_series(ops.sentiment_by_day(df)).collect()
     assert [str(r.date) for r in series] == ["2019-01-01"]
+
+
+def test_intervals_are_near_those_of_drawing_stories_again(spark):
+    """Invented facts: 40 stories of uneven size in one state, few or equal labels in others."""
+    rng = np.random.default_rng(6)
+    stories = [(f"s{i}", rng.binomial(n, rng.beta(2, 3)), n) for i, n in enumerate(rng.geometric(0.1, 40))]
+    facts = [(s, "Ohio", int(k < pos), 1) for s, pos, n in stories for k in range(n)]
+    facts += [("s1", "Utah", 1, 0), ("s1", "Utah", 0, 0), ("s2", None, 1, 1), ("s2", "Elsewhere", 1, 1)]
+    df = spark.createDataFrame(facts, "submission_id string, state string, pos_label int, neg_label int")
+    found = {r.state: r for r in ops.state_intervals(df).collect()}
+    assert set(found) == {"Ohio", "Utah"} and found["Utah"].stories == 1
+    ohio, pos, size = found["Ohio"], np.array([s[1] for s in stories]), np.array([s[2] for s in stories])
+    drawn = rng.integers(0, 40, (100_000, 40))
+    low, high = np.quantile(pos[drawn].sum(1) / size[drawn].sum(1), [0.025, 0.975])
+    assert abs(ohio.pos_low - low) < (high - low) / 5 > abs(ohio.pos_high - high)
+    assert ohio.pos_percent == pytest.approx(pos.sum() / size.sum()) and ohio.neg_low == ohio.neg_high == ohio.neg_percent == 1
+    assert found["Utah"].pos_low == found["Utah"].pos_high == 0.5
