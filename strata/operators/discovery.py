@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.tables import spread, written
+
 # Rows compared on the driver to rule out dependencies before whole tables are read for them.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 20_000
 # Column sets whose groups are formed in one pass over the rows.
 SETS_AT_ONCE = 32
 
@@ -18,21 +22,23 @@ def _codes(df: DataFrame) -> DataFrame:
     return df.select(*(F.when(F.col(c).isNotNull(), F.xxhash64(F.lit(1), c)).otherwise(F.lit(0)).alias(f"v{i}") for i, c in enumerate(df.columns)))
 
 
-def _determined(codes: DataFrame, sets: list[int]) -> dict[int, int]:
-    """For each set of columns the columns in which no two rows that agree on the set differ (sets as bit masks)."""
-    width, found = len(codes.columns), {}
-    for begin in range(0, len(sets), SETS_AT_ONCE):
-        some = sets[begin:begin + SETS_AT_ONCE]
+def _determined(codes: DataFrame, sets: list[int]) -> dict[int, tuple[int, int | None]]:
+    """For each set of columns (sets are bit masks) the columns in which no two rows that agree on the set differ.
+
+    With it comes the largest set of columns on which two different rows of that kind agree, if there are any.
+    """
+    width = len(codes.columns)
+    every = (1 << width) - 1
 
-        def key(mask: int) -> Column:
-            inside = [f"v{i}" for i in range(width) if mask >> i & 1]
-            # Two hashes of different kind, as the groups of a large table are very many.
-            return F.struct(F.lit(mask).alias("mask"), F.xxhash64(F.lit(0), *inside).alias("a"), F.hash(F.lit(0), *inside).alias("b"))
+    def key(mask: int) -> Column:
+        inside = [f"v{i}" for i in range(width) if mask >> i & 1]
+        # Two hashes of different kind, as the groups of a large table are very many.
+        return F.struct(F.lit(mask).alias("mask"), F.xxhash64(F.lit(0), *inside).alias("a"), F.hash(F.lit(0), *inside).alias("b"))
 
-        constant = sum((F.when(F.min(f"v{i}") == F.max(f"v{i}"), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(width)), F.lit(0).cast("long"))
-        groups = codes.select("*", F.explode(F.array(*map(key, some))).alias("key")).groupBy("key").agg(constant.alias("constant"))
-        found |= {r[0]: r[1] for r in groups.groupBy("key.mask").agg(F.bit_and("constant")).collect()}
-    return found
+    constant = sum((F.when(F.min(f"v{i}") == F.max(f"v{i}"), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(width)), F.lit(0).cast("long"))
+    groups = codes.select("*", F.explode(F.array(*map(key, sets))).alias("key")).groupBy("key").agg(constant.alias("constant"))
+    agreed = F.max(F.when(F.col("constant") != every, F.struct(F.bit_count("constant"), "constant")))["constant"]
+    return {r[0]: (r[1], r[2]) for r in groups.groupBy("key.mask").agg(F.bit_and("constant"), agreed).collect()}
 
 
 def _minimal_sets(width: int, target: int, failed: set[int], known: set[int]) -> Iterator[int]:
@@ -61,33 +67,35 @@ def dependencies(df: DataFrame) -> list[tuple[int, int, bool]]:
     smallest sets first, and what fails there rules out more.  So the result holds for every row,
     while only few of the exponentially many sets are ever grouped.
     """
-    width, codes = len(df.columns), _codes(df)
+    width = len(df.columns)
     if width > 62:
         raise ValueError("dependencies are searched for among at most 62 columns")
+    codes = written(_codes(spread(df)), "codes")
     failed: list[set[int]] = [set() for _ in range(width)]
-    sample = sorted(map(tuple, codes.limit(SAMPLE_ROWS).collect()))
-    agree = set()
-    for i in range(width):  # rows next to each other by one column agree on that one most often
-        ordered = sorted(sample, key=lambda r: (r[i], r))
-        for a, b in zip(ordered, ordered[1:]):
-            agree.add(sum(1 << k for k in range(width) if a[k] == b[k]))
-    for mask in agree:
-        for i in range(width):
-            if not mask >> i & 1:
-                failed[i].add(mask)
+
+    def rule_out(agreed: Iterable[int]) -> None:
+        """Two different rows agree on the columns of each of these sets and on no other."""
+        for mask in agreed:
+            for i in range(width):
+                if not mask >> i & 1:
+                    failed[i].add(mask)
+
+    sample = codes.limit(SAMPLE_ROWS).toPandas().to_numpy(np.int64).reshape(-1, width)
+    for pair in combinations(range(width), min(width, 2)):  # rows next to each other in this order agree on the pair most often
+        ordered = sample[np.lexsort([sample[:, i] for i in reversed(pair)])]
+        rule_out(np.unique((ordered[1:] == ordered[:-1]) @ (1 << np.arange(width))).tolist())
     closures: dict[int, int] = {}
     while True:
         candidates = {i: _candidates(width, i, failed[i], closures) for i in range(width)}
         unknown = sorted({m for sets in candidates.values() for m in sets} - closures.keys(), key=lambda m: (m.bit_count(), m))
         if not unknown:
             break
-        smallest = [m for m in unknown if m.bit_count() == unknown[0].bit_count()]
+        smallest = unknown[:SETS_AT_ONCE]
         # Without rows, everything is determined.
-        closures |= dict.fromkeys(smallest, (1 << width) - 1) | _determined(codes, smallest)
-        for mask in smallest:
-            for i in range(width):
-                if not closures[mask] >> i & 1:
-                    failed[i].add(mask)
+        found = _determined(codes, smallest)
+        closures |= dict.fromkeys(smallest, (1 << width) - 1) | {mask: closure for mask, (closure, _) in found.items()}
+        rule_out(closures[mask] for mask in smallest)
+        rule_out(agreed for _, agreed in found.values() if agreed is not None)
     return [(m, i, closures[m] == (1 << width) - 1) for i, sets in candidates.items() for m in sets]
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import sentiment
@@ -63,11 +63,12 @@ def count_vectors(rows: DataFrame, vocab: DataFrame, features_col: str = "featur
     distance from one run's first place to the next is a count.  Only distinct items
     are exploded, and repeated rows stay repeated in the output.
     """
-    ordered = rows.select(id_col, F.array_sort(features_col).alias("items"))
+    ordered = rows.select(id_col, F.sort_array(features_col).alias("items"))
     places = F.when(F.size("items") > 0, F.sequence(F.lit(0), F.size("items") - 1))
     starts = ordered.select(id_col, "items", F.filter(
         places, lambda i: (i == 0) | ~F.get("items", i).eqNullSafe(F.get("items", i - 1))).alias("starts"))
-    counted = starts.select(id_col, F.inline(F.transform("starts", lambda start, k: F.struct(
+    # The plain inline() would work out the items once more to drop rows without any; the join drops them.
+    counted = starts.select(id_col, F.inline_outer(F.transform("starts", lambda start, k: F.struct(
         F.get("items", start).alias("term"),
         (F.coalesce(F.get("starts", k + 1), F.size("items")) - start).cast("long").alias("count")))))
     return counted.join(vocab.select("term"), "term", "left_semi").select(id_col, "term", "count")

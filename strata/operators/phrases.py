@@ -6,35 +6,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.search import search_terms
+from strata.sources.tables import spread, written
 
 # Deletions are made in so many first characters: two terms within MOST_EDITS of each other always
 # share a form, and a long term has no more forms than a short one.
 PREFIX, MOST_EDITS = 8, 2
 
 
+def _pairs(terms: str) -> Column:
+    """Every two terms side by side, joined by a space."""
+    return F.zip_with(F.slice(terms, 1, F.greatest(F.size(terms) - 1, F.lit(0))), F.slice(terms, 2, F.greatest(F.size(terms), F.lit(1))),
+                      lambda a, b: F.concat_ws(" ", a, b))
+
+
 def phrase_occurrences(songs: DataFrame, phrases: DataFrame) -> DataFrame:
     """``phrase, song_id, occurrences`` for every song in which the terms of a phrase stand side by side.
 
     ``phrases`` has one array column ``terms``; ``phrase`` is those terms joined by spaces.  Equal
     phrases count as one, empty ones never occur, and overlapping places all count.
 
-    A phrase is looked up by its rarest term alone, in the postings, so a phrase of common words
-    next to a rare one costs little.  Only songs that hold that term are read for the phrase.
+    Songs are indexed by their terms and pairs of terms, as far as any phrase asks for them.  That
+    answers phrases of up to two terms.  A longer one is looked up by its rarest pair, and only
+    songs with that pair are read for the whole phrase.
     """
-    terms = search_terms(songs)
-    postings = terms.select("song_id", F.explode(F.array_distinct("terms")).alias("token"))
-    frequency = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    wanted = phrases.where("size(terms) > 0").select(
-        F.array_join("terms", " ").alias("phrase"), F.explode(F.array_distinct("terms")).alias("token")).distinct()
-    # A term without postings sorts first (null), and then nothing joins.
-    rarest = wanted.join(frequency, "token", "left").groupBy("phrase").agg(
-        F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "token"))["token"].alias("token"))
+    terms = written(search_terms(spread(songs.select("song_id", "lyrics"))), "phrase_terms")
+    wanted = phrases.where("size(terms) > 0").select(F.array_join("terms", " ").alias("phrase"), "terms").distinct()
+    keys = wanted.select("phrase", F.size("terms").alias("length"), F.explode(
+        F.when(F.size("terms") == 1, F.col("terms")).otherwise(F.array_distinct(_pairs("terms")))).alias("key"))
+    index = terms.select("song_id", F.explode_outer(F.concat("terms", _pairs("terms"))).alias("key")) \
+        .join(keys.select("key").distinct(), "key", "left_semi").groupBy("key", "song_id").agg(F.count(F.lit(1)).alias("occurrences"))
+    index = written(index, "phrase_index")
+    frequency = index.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
+    # A pair that no song has counts 0, comes first and then joins nothing.
+    rarest = keys.join(frequency, "key", "left").groupBy("phrase", "length").agg(
+        F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "key"))["key"].alias("key"))
+    found = rarest.join(index, "key")
     lines = terms.select("song_id", F.concat(F.lit(" "), F.array_join("terms", " "), F.lit(" ")).alias("line"))
-    found = rarest.join(postings, "token").select("phrase", "song_id").join(lines, "song_id")
     # A look ahead takes no characters, so matches may overlap.
     quoted = F.concat(F.lit("(?= \\Q"), F.replace("phrase", F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E )"))
-    return found.select("phrase", "song_id", F.regexp_count("line", quoted).cast("long").alias("occurrences")) \
-        .where("occurrences > 0")
+    longer = found.where("length > 2").select("phrase", "song_id").join(lines, "song_id") \
+        .select("phrase", "song_id", F.regexp_count("line", quoted).cast("long").alias("occurrences")).where("occurrences > 0")
+    return found.where("length <= 2").select("phrase", "song_id", "occurrences").unionByName(longer)
 
 
 def _deleted_forms(term: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -156,15 +157,15 @@ def search_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class SearchResponse:
-    """``rows`` of one page, not yet computed; ``all_hits`` are only counted for ``bounds``."""
+    """``rows`` of one page, not yet computed; ``count_hits`` is only called for ``bounds``."""
     rows: DataFrame
-    all_hits: DataFrame
+    count_hits: Callable[[], int]
     page: int
     size: int
 
     @cached_property
     def bounds(self) -> ops.PageBounds:
-        return ops.page_bounds(self.all_hits.count(), self.page, self.size)
+        return ops.page_bounds(self.count_hits(), self.page, self.size)
 
 
 def answer_request(spark: SparkSession, index: SearchIndex, songs: DataFrame, artists: DataFrame,
@@ -176,8 +177,12 @@ def answer_request(spark: SparkSession, index: SearchIndex, songs: DataFrame, ar
     def hits() -> DataFrame:
         return ops.search_hits(index.weights, songs, artists, terms, mode)
 
-    all_hits = cache.ranking(index.version, mode, terms, hits) if cache is not None else hits()
-    return SearchResponse(ops.with_total(ops.search_page(all_hits, page, size), all_hits), all_hits, page, size)
+    if cache is not None:
+        ranking = cache.ranking(index.version, mode, terms, hits)
+        rows = ranking.page(page, size).withColumn("total_hits", F.lit(ranking.total).cast("long"))
+        return SearchResponse(rows, lambda: ranking.total, page, size)
+    all_hits = hits()
+    return SearchResponse(ops.with_total(ops.search_page(all_hits, page, size), all_hits), all_hits.count, page, size)
 
 
 def search_request(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY,

@@ -37,7 +37,7 @@ from strata.session import work_path
 from strata.sources import fs, model_store
 from strata.sources.sinks import read_csv_report, write_csv_report
 from strata.sources.stages import StageStore, fingerprint
-from strata.sources.tables import table_path
+from strata.sources.tables import spread, table_path
 
 INPUT_COLUMNS = {
     "comments": ("id", "link_id", "author_flair_text", "body", "created_utc", "score"),
@@ -102,7 +102,7 @@ class SentimentStages:
         return fingerprint("copy", name, INPUT_COLUMNS[name], fs.source_signature(self.spark, path))
 
     def source(self, name: str, path: str) -> DataFrame:
-        return self.spark.read.parquet(path).select(*INPUT_COLUMNS[name])
+        return spread(self.spark.read.parquet(path).select(*INPUT_COLUMNS[name]))
 
     def copies(self) -> dict[str, DataFrame]:
         if self._copies is None:

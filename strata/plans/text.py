@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.functions.constants import MARKS
 from strata.functions.text import LINK_RULES, MARK_RULES, SYMBOL_RULES
 from strata.operators import text as ops
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, spread
 
 
 def _comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "comments").select("id", "body")
+    return spread(read_table(spark, tables_dir, "comments").select("id", "body"))
 
 
 def strip_links(spark: SparkSession, tables_dir: str) -> DataFrame:

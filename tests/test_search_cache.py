@@ -30,6 +30,10 @@ def test_cache_laws(spark, sf001):
     assert [r[0] for r in pages] == list(range(1, len(pages) + 1))
     assert len(pages) == pages[0][-1]
     assert cache.misses == 1 and cache.hits_served >= page - 1
+    # A page of a saved ranking is read by position.
+    plan = plans.answer_request(spark, index, songs, artists, query, "or", 2, cache=cache).rows._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(row)" in plan or "GreaterThanOrEqual(row" in plan
+    assert not any(node in plan for node in ("Sort", "Exchange", "Aggregate", "Window", "TakeOrdered"))
     # Another order, case or repeat of the same terms is the same key.
     same = SearchResultCache.key("v1", "OR", ["night", "the", "love", "love"])
     assert same == SearchResultCache.key("v1", "or", ["the", "love", "night"])
