@@ -19,12 +19,16 @@ from strata.llm.stages import save
 from strata.llm.toxicity import fit_toxicity, toxic_passages
 from strata.llm.warc import assemble_captures, read_records, write_captures
 from strata.llm.whitening import fit_whitening, identity_error, whiten
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, spread
+
+
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "documents"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every document, and whether it is the one to keep."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates(_documents(spark, tables_dir))
 
 
 def _held_out(parts: int, part: int) -> Column:
@@ -34,7 +38,7 @@ def _held_out(parts: int, part: int) -> Column:
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from labels of four fifths of them."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = _documents(spark, tables_dir)
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~_held_out(5, 0)))
     return toxic_passages(docs, model).select(
         "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
@@ -43,7 +47,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item's place in it."""
-    return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return benchmark_leaks(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
 
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,19 +59,19 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
 
     base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
-    return find_secrets(read_table(spark, tables_dir, "documents")).select(
+    return find_secrets(_documents(spark, tables_dir)).select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), read_vocabulary(tokenizer_dir))
+    return pack_documents(_documents(spark, tables_dir), read_vocabulary(tokenizer_dir))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the quality rules measure in every document, and whether the current policy keeps it."""
-    return quality_ledger(read_table(spark, tables_dir, "documents")).select(
+    return quality_ledger(_documents(spark, tables_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "n_lines", "failed")
 
@@ -88,12 +92,12 @@ def archived_pages(spark: SparkSession, tables_dir: str, captured_at: str = "202
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 13-word passages that an earlier document has as well."""
-    return remove_repeated_windows(read_table(spark, tables_dir, "documents"), with_text=False)
+    return remove_repeated_windows(_documents(spark, tables_dir), with_text=False)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is under a model of six sevenths of them."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = _documents(spark, tables_dir)
     counts = count_tokens(docs.where(~_held_out(7, 2)))
     return score_texts(docs, counts, fit_bit_model(counts)).select(
         "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(counts.total).cast("long").alias("train_tokens"),
@@ -102,12 +106,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that occur more than once."""
-    return remove_repeated_bytes(read_table(spark, tables_dir, "documents"), with_text=False)
+    return remove_repeated_bytes(_documents(spark, tables_dir), with_text=False)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, by profiles of three quarters of them."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = _documents(spark, tables_dir)
     found = identify_language(docs, fit_profiles(docs.where(~_held_out(4, 2))))
     return found.select("doc_id", _held_out(4, 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
 
@@ -130,4 +134,4 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item best."""
-    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return best_documents(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
