@@ -31,8 +31,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near copies, which share four fifths of their shingles."""
-    return _without(docs, near_duplicates(docs, min_pct=80).where("not kept"))
+    """The document with the lowest id of each group of near copies, which share four fifths of their shingles.
+
+    Of several rows with the same id and text one stays.  Rows without id all stay.
+    """
+    kept = _without(docs, near_duplicates(docs, min_pct=80).where("not kept"))
+    again = kept.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Only rows with a repeated id are shuffled by their text.
+    return kept.join(again, "doc_id", "left_anti").unionByName(
+        kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
