@@ -21,8 +21,8 @@ from strata.llm.words import GAP, LETTERS
 EDIT_SHARE = 0.08
 # Items are compared as four quarters first: one of them must be within a quarter of the edits.
 PARTS = 4
-# Shorter items are matched without edits, as their pieces would occur in any text.
-LEAST_EDITED = 64
+# Pieces are no shorter than this, as shorter ones would occur in any text.  Short items get fewer edits for it.
+LEAST_PIECE = 8
 # Items that are searched for at once, in bytes; more take further passes.
 BLOCK_BYTES = 4 << 20
 
@@ -68,8 +68,8 @@ class ItemIndex:
             body = folded(text)[0].strip()
             if not body:
                 continue
-            edits = int(len(body) * edit_share) if len(body) >= LEAST_EDITED else 0
-            parts = PARTS if edits else 1
+            edits = max(min(int(len(body) * edit_share), len(body) // LEAST_PIECE - 1), 0)
+            parts = min(PARTS, edits + 1)
             each, n = edits // parts, len(self.items)
             self.items.append((item_id, body, edits))
             for part in range(parts):
@@ -115,8 +115,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_
     """(doc_id, item_id, start, end, edits) for every item of ``items`` (item_id, text) in a document.
 
     Offsets count bytes of the document's UTF-8 text.  Case and punctuation don't matter.  At
-    most ``edit_share`` of an item's characters may differ; items under 64 characters must occur
-    unchanged as whole words.  An item that a document holds several times is given once, at its
+    most ``edit_share`` of an item's characters may differ, and fewer than one in ``LEAST_PIECE``.  An
+    item too short for any edit must occur as whole words.  An item that a document holds several times is given once, at its
     best place.  Null and blank texts on either side match nothing; rows that repeat are matched
     one by one, and ids may be null.
 

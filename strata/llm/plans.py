@@ -11,7 +11,7 @@ from strata.llm.lexical_search import best_documents
 from strata.llm.mixing import count_tokens, fit_bit_model, score_texts
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.packing import pack_documents, read_vocabulary
-from strata.llm.quality import passes, quality_ledger
+from strata.llm.quality import ablations, passes, quality_ledger
 from strata.llm.repeated_bytes import remove_repeated_bytes
 from strata.llm.repeated_windows import remove_repeated_windows
 from strata.llm.secrets import find_secrets
@@ -70,10 +70,15 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the quality rules measure in every document, and whether the current policy keeps it."""
-    return quality_ledger(_documents(spark, tables_dir)).select(
+    """What the quality rules measure in every document, and whether the current policy keeps it.
+
+    ``n_only_<rule>`` tells how many documents of the whole table that policy drops for this rule alone.
+    """
+    ledger = save(quality_ledger(_documents(spark, tables_dir)), "ledger")
+    costs = [F.lit(r.n_only).cast("long").alias(f"n_only_{r.rule}") for r in ablations(ledger, "v1").orderBy("rule").collect()]
+    return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "n_lines", "failed")
+        (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "n_lines", "failed", *costs)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str, captured_at: str = "2024-01-01T00:00:00Z") -> DataFrame:

@@ -48,3 +48,14 @@ def test_edited_items_are_found_and_clean_texts_left_alone(spark):
     tiny = next(r for r in found if r.doc_id == 1000)
     assert (tiny.start, tiny.end, tiny.edits) == (2, 12, 0)
     assert benchmark_leaks(frame, frame.selectExpr("doc_id as item_id", "text").limit(0)).collect() == []
+
+
+def test_short_items_may_differ_too(spark):
+    """Made-up questions of 16 to 60 letters, each with one letter changed."""
+    items = [(i, ("which colour has the sky over a quiet harbour at six o clock")[:n].strip()) for i, n in enumerate((16, 24, 40, 60))]
+    docs = [(i, "Some text before. " + t[:9] + "#x" + t[10:] + ", and more after it") for i, t in items]
+    docs = [(i, t.replace("#", "")) for i, t in docs] + [(9, "which colours are in the sky")]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items[2:], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(2, 2), (3, 3)}
+    short = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items[:1], "item_id long, text string"))
+    assert {r.doc_id for r in short.collect()} == {0, 1, 2, 3}
