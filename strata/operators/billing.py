@@ -82,3 +82,20 @@ def monthly_bill(starts: DataFrame, ends: DataFrame, year: int = 2018, month: in
     """``user_id, monthly_charge``: the sum of each user's bill lines."""
     return (bill_lines(starts, ends, year, month, cap, base, per_minute).groupBy("user_id")
             .agg(F.sum("charge").cast("decimal(22,2)").alias("monthly_charge")))
+
+
+def bill_corrections(starts: DataFrame, known_ends: DataFrame, late_ends: DataFrame, year: int = 2018, month: int = 3,
+                     cap: str = "100", base: str = "1", per_minute: str = "0.15") -> DataFrame:
+    """``user_id, correction``: by how much ``late_ends`` change the month's bills made from ``known_ends``.
+
+    Only the trips that a late end belongs to are charged again, so the cost follows the late ends and
+    not the bills.  Users whose bill stays the same have no row.
+    """
+    terms = year, month, cap, base, per_minute
+    trip = ["trip_id", "user_id"]
+    touched = starts.join(late_ends.select(*trip).distinct(), trip, "left_semi")
+    known = known_ends.select(*trip, "time")
+    before = bill_lines(touched, known, *terms).select("user_id", (-F.col("charge")).alias("charge"))
+    after = bill_lines(touched, known.unionByName(late_ends.select(*trip, "time")), *terms).select("user_id", "charge")
+    return (after.unionByName(before).groupBy("user_id").agg(F.sum("charge").cast("decimal(22,2)").alias("correction"))
+            .where("correction <> 0"))

@@ -204,6 +204,34 @@ def threshold_counts(scored: DataFrame) -> DataFrame:
                  total(~predicted & positive).alias("false_negatives"), total(~predicted & ~positive).alias("true_negatives")))
 
 
+def stance_terms(training: DataFrame, min_df: int = MIN_DF) -> DataFrame:
+    """How strongly each vocabulary item goes with each target, over the training rows that have a text.
+
+    ``term, target, rows_with, share_with, share_without, chi_squared``: the rows that hold the item,
+    the share of rows with target 1 among those with and without it, and Pearson's statistic of the
+    two-by-two table; null where a share or the statistic has nothing to divide by.
+
+    One grouped count of each row's distinct items gives both targets.
+    """
+    rows = training.where(F.size("features") > 0)  # only a null text has no items at all
+    ones = [F.sum(t).alias(t) for t in TARGETS]
+    items = rows.select(F.explode(F.array_distinct("features")).alias("term"), *TARGETS).groupBy("term").agg(
+        F.count(F.lit(1)).alias("rows_with"), *ones).where(F.col("rows_with") >= min_df)
+    totals = rows.agg(F.count(F.lit(1)).alias("n"), *[F.sum(t).alias(f"all_{t}") for t in TARGETS])
+    each = items.join(F.broadcast(totals)).select("term", "rows_with", "n", F.inline(F.array(*[  # one row of totals
+        F.struct(F.lit(t).alias("target"), F.col(t).cast("double").alias("a"), F.col(f"all_{t}").cast("double").alias("ones"))
+        for t in TARGETS])))
+    a, ones_in_all, n, held = F.col("a"), F.col("ones"), F.col("n").cast("double"), F.col("rows_with").cast("double")
+    b, c = held - a, ones_in_all - a
+    d = n - held - c
+
+    def ratio(over: Column, under: Column) -> Column:
+        return F.when(under != 0, over / under)
+
+    return each.select("term", "target", "rows_with", ratio(a, held).alias("share_with"), ratio(c, n - held).alias("share_without"),
+                       ratio(n * (a * d - b * c) * (a * d - b * c), held * (c + d) * ones_in_all * (b + d)).alias("chi_squared"))
+
+
 @dataclass
 class FittedModels:
     vectorizer: CountVectorizerModel

@@ -7,7 +7,7 @@ reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.time import weekday_index
@@ -84,3 +84,32 @@ def weather_as_of(occupancy: DataFrame, weather: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("station", "day").orderBy("datetime", "place").rowsBetween(Window.unboundedPreceding, 0)
     return rows.unionByName(carried).withColumn("reading", F.max("reading").over(so_far)).where("place = 2").select(
         "station", "datetime", "riders", "reading.condition", F.col("reading.time").alias("weather_time"))
+
+
+def clean_readings(rides: DataFrame, fence: float = 3.0) -> DataFrame:
+    """``origin, destination, datetime, throughput, fault``: one row per reading, in one spelling per station.
+
+    Names that agree without outer spaces and in lower case are one station, written as in most of its
+    rows (of equally frequent spellings, the first by code point).  Rows that are then equal are one
+    reading.  ``fault`` is 'missing' without a count, 'glitch' for a count more than ``fence``
+    interquartile ranges above the upper quartile of its origin, else null.
+
+    Spellings and quartiles are aggregated in each task before the shuffle: a busy station costs one row
+    per spelling, and one entry per distinct count.
+    """
+    def station(name: str) -> Column:
+        return F.lower(F.trim(name))
+
+    spellings = rides.select(F.explode(F.array("origin", "destination")).alias("name")).groupBy("name") \
+        .agg(F.count(F.lit(1)).alias("n")).groupBy(station("name").alias("station")) \
+        .agg(F.min(F.struct((-F.col("n")).alias("order"), "name"))["name"].alias("name"))
+    named = rides
+    for end in ("origin", "destination"):
+        names = spellings.select(F.col("station").alias("key"), F.col("name").alias(f"{end}_name"))
+        named = named.join(names, station(end) == names["key"], "left").drop("key")
+    readings = named.select(F.col("origin_name").alias("origin"), F.col("destination_name").alias("destination"),
+                            "datetime", "throughput").distinct()
+    quartiles = readings.groupBy(F.col("origin").alias("key")).agg(F.percentile("throughput", [0.25, 0.75]).alias("q"))
+    highest = F.col("q")[1] + fence * (F.col("q")[1] - F.col("q")[0])
+    fault = F.when(F.col("throughput").isNull(), "missing").when(F.col("throughput") > highest, "glitch")
+    return readings.join(quartiles, F.col("origin").eqNullSafe(F.col("key")), "left").select(*readings.columns, fault.alias("fault"))

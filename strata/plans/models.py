@@ -90,6 +90,39 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.score(loaded, rows).select("id", "p_pos", "p_neg")
 
 
+def stance_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which vocabulary items tell a positive or negative stance from the rest."""
+    return ops.stance_terms(stages_for(spark, tables_dir).training())
+
+
+def save_classifiers(spark: SparkSession, training: DataFrame, path: str) -> str:
+    """Fit both classifiers on the 'train' half of ``training`` and save them with their vocabulary."""
+    fitted = fit_models(training)
+    model_store.save_unit(spark, fitted.unit, path, ops.fitting_rows(fitted.training, fitted.fit_rows).count())
+    return path
+
+
+def refresh_classifiers(spark: SparkSession, saved: str, training: DataFrame, folder: str) -> DataFrame:
+    """Fit new classifiers on ``training`` and keep, for each target, the better of the new and the saved one.
+
+    ``target, n_old, n_new, auc_old, auc_new, kept``.  Both are judged on the 'test' half of ``training``,
+    which holds the rows of ``saved`` too and fits no model.  The saved one stays unless the new one
+    is strictly better.  The unit that a target keeps is written to ``folder/<target>``, where
+    ``model_store.load_unit`` finds it with its vocabulary.
+    """
+    paths = {"old": saved, "new": save_classifiers(spark, training, f"{folder}/new")}
+    units = {age: model_store.load_unit(spark, path) for age, path in paths.items()}
+    n = {age: model_store.rows_fitted(spark, path) for age, path in paths.items()}
+    judged = {age: ops.score(unit, training.where(F.col("half") == "test")) for age, unit in units.items()}
+    rows = []
+    for target, p in zip(ops.TARGETS, ("p_pos", "p_neg")):
+        auc = {age: ops.roc_auc(scored, p, target) for age, scored in judged.items()}
+        kept = "new" if auc["new"] is not None and auc["new"] > auc["old"] else "old"
+        model_store.save_unit(spark, units[kept], f"{folder}/{target}", n[kept])
+        rows.append((target, n["old"], n["new"], auc["old"], auc["new"], kept))
+    return spark.createDataFrame(rows, "target string, n_old long, n_new long, auc_old double, auc_new double, kept string")
+
+
 FIT_VOCABULARY_SQL = f"""
 WITH f AS ({FEATURED_COMMENTS_SQL}),
 tr AS (SELECT row_number() OVER () AS rid, f.features FROM comment_labels l JOIN f ON l.Input_id = f.id)
@@ -104,3 +137,18 @@ sr AS (SELECT row_number() OVER () AS rid, c.id, c.features FROM c JOIN submissi
 e AS (SELECT rid, id, unnest(features) AS term FROM sr)
 SELECT id, term, count(*) AS count FROM e WHERE term IN (SELECT term FROM v) GROUP BY rid, id, term
 """
+
+STANCE_TERMS_SQL = f"""
+WITH f AS ({FEATURED_COMMENTS_SQL}),
+r AS (SELECT row_number() OVER () AS rid, f.features, coalesce(l.labeldjt = 1, false)::INT AS poslabel,
+             coalesce(l.labeldjt = -1, false)::INT AS neglabel
+      FROM comment_labels l JOIN f ON l.Input_id = f.id JOIN (SELECT DISTINCT id FROM comments WHERE body IS NOT NULL) USING (id)),
+y AS (UNPIVOT (SELECT rid, poslabel, neglabel FROM r) ON poslabel, neglabel INTO NAME target VALUE y),
+t AS (SELECT target, count(*)::DOUBLE AS n, sum(y)::DOUBLE AS ones FROM y GROUP BY target),
+i AS (SELECT term, target, count(*) AS rows_with, sum(y)::DOUBLE AS a
+      FROM (SELECT DISTINCT rid, unnest(features) AS term FROM r) JOIN y USING (rid) GROUP BY ALL HAVING count(*) >= 10),
+q AS (SELECT term, target, rows_with, a, rows_with - a AS b, ones - a AS c, n - rows_with - (ones - a) AS d, n FROM i JOIN t USING (target))
+SELECT term, target, rows_with, a / nullif(a + b, 0) AS share_with, c / nullif(c + d, 0) AS share_without,
+       n * (a * d - b * c) ** 2 / nullif((a + b) * (c + d) * (a + c) * (b + d), 0) AS chi_squared
+FROM q
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import transit as ops
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, written
 
 
 def trips_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +40,16 @@ def weather_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "station_weather"))
 
 
+def ride_feed_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counter readings without repeats and with one spelling per station, each with its fault if it has one.
+
+    They are written as a table with a folder for each fault, so a reader of the clean readings
+    (``fault is null``) never opens the others.
+    """
+    readings = ops.clean_readings(read_table(spark, tables_dir, "transit_rides"))
+    return written(readings, "ride_readings", partition_by=["fault"])
+
+
 TRIPS_BY_HOUR_SQL = """
 SELECT CAST(hour(datetime) AS INTEGER) AS hour, CAST(sum(throughput) AS BIGINT) AS trips
 FROM transit_rides GROUP BY 1
@@ -74,3 +84,15 @@ WITH w AS (SELECT station, datetime AS weather_time, min(condition) AS condition
 SELECT o.station, o.datetime, o.riders, w.condition, w.weather_time
 FROM station_occupancy o ASOF LEFT JOIN w ON o.station = w.station AND o.datetime >= w.weather_time
 """
+
+RIDE_FEED_CLEANING_SQL = """
+WITH n AS (SELECT name, count(*) AS n FROM (SELECT origin AS name FROM transit_rides UNION ALL SELECT destination FROM transit_rides)
+           GROUP BY name),
+s AS (SELECT lower(trim(name, ' ')) AS station, name FROM n
+      QUALIFY row_number() OVER (PARTITION BY lower(trim(name, ' ')) ORDER BY n DESC, name) = 1),
+r AS (SELECT DISTINCT o.name AS origin, d.name AS destination, datetime, throughput FROM transit_rides t
+      LEFT JOIN s o ON lower(trim(t.origin, ' ')) = o.station LEFT JOIN s d ON lower(trim(t.destination, ' ')) = d.station),
+q AS (SELECT origin, quantile_cont(throughput, 0.25) AS q1, quantile_cont(throughput, 0.75) AS q3 FROM r GROUP BY origin)
+SELECT r.*, CASE WHEN throughput IS NULL THEN 'missing' WHEN throughput > q3 + 3 * (q3 - q1) THEN 'glitch' END AS fault
+FROM r JOIN q ON r.origin IS NOT DISTINCT FROM q.origin
+"""

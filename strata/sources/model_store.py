@@ -22,12 +22,18 @@ class IncompleteModelError(RuntimeError):
     pass
 
 
-def save_unit(spark: SparkSession, unit: PipelineModel, path: str) -> None:
+def save_unit(spark: SparkSession, unit: PipelineModel, path: str, n_train: int | None = None) -> None:
+    """Write a unit, with the number of rows it was fitted on if that is known."""
     kinds = tuple(type(stage).__name__ for stage in unit.stages)
     if kinds != PARTS:
         raise IncompleteModelError(f"a model unit needs {PARTS}, got {kinds}")
     unit.write().save(path)
-    fs.write_text(spark, f"{path}/{MARKER}", json.dumps({"parts": list(kinds)}))
+    fs.write_text(spark, f"{path}/{MARKER}", json.dumps({"parts": list(kinds), "n_train": n_train}))
+
+
+def rows_fitted(spark: SparkSession, path: str) -> int | None:
+    """The number of rows that a saved unit was fitted on, if it was saved with it."""
+    return json.loads(fs.read_text(spark, f"{path}/{MARKER}") or "{}").get("n_train")
 
 
 def load_unit(spark: SparkSession, path: str) -> PipelineModel:

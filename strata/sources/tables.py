@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import fresh_path
@@ -35,12 +37,12 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """``df`` written to a new folder under ``spark.checkpoint.dir`` and read back, so that later steps
     don't repeat the work behind it, also when an executor is lost."""
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -150,3 +150,30 @@ def test_a_cut_off_marker_counts_as_unfinished(spark):
     os.makedirs(partial)
     open(os.path.join(partial, MARKER), "w").close()
     assert store.table("t", "fp", lambda: spark.range(3)).count() == 3 and store.built == ["t"]
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_stance_terms_match_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_same_rows(plans.stance_terms(spark, folder), folder, plans.STANCE_TERMS_SQL)
+
+
+def test_refreshed_classifiers_stay_unless_the_new_ones_are_better(spark):
+    # Made-up features: 'good' tells the positive rows only in the later delivery.
+    def rows(first, n, telling):
+        return [(f"{first + i}", i % 2, 1 - i % 2, ["good" if i % 2 == 1 and telling else "word"], "test" if i % 4 > 1 else "train")
+                for i in range(n)]
+
+    schema = "id string, poslabel int, neglabel int, features array<string>, half string"
+    old = spark.createDataFrame(rows(0, 80, False), schema)
+    both = old.unionByName(spark.createDataFrame(rows(100, 120, True), schema))
+    saved = plans.save_classifiers(spark, old, fresh_path(spark, "classifiers"))
+    folder = fresh_path(spark, "classifiers")
+    better = {r.target: r for r in plans.refresh_classifiers(spark, saved, both, folder).collect()}
+    assert {(r.n_old, r.n_new, r.auc_old, r.kept) for r in better.values()} == {(40, 100, 0.5, "new")}
+    kept = model_store.load_unit(spark, f"{folder}/poslabel")
+    assert kept.stages[0].vocabulary == ["good", "word"] and model_store.rows_fitted(spark, f"{folder}/poslabel") == 100
+    same = plans.refresh_classifiers(spark, saved, old, fresh_path(spark, "classifiers")).collect()
+    assert {r.kept for r in same} == {"old"}
+    one_label = old.where("poslabel = 1 or half = 'train'")
+    assert {(r.auc_new, r.kept) for r in plans.refresh_classifiers(spark, saved, one_label, fresh_path(spark, "classifiers")).collect()} == {(None, "old")}

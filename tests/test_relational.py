@@ -17,6 +17,7 @@ CASES = [
     (transit_plans.top_morning_destinations, transit_plans.TOP_MORNING_DESTINATIONS_SQL, True),
     (transit_plans.occupancy_weather, transit_plans.OCCUPANCY_WEATHER_SQL, False),
     (transit_plans.weather_as_of, transit_plans.WEATHER_AS_OF_SQL, False),
+    (transit_plans.ride_feed_cleaning, transit_plans.RIDE_FEED_CLEANING_SQL, False),
     (billing_plans.trips_in_progress, billing_plans.TRIPS_IN_PROGRESS_SQL, False),
     (billing_plans.trip_length, billing_plans.TRIP_LENGTH_SQL, False),
     (billing_plans.trip_charge, billing_plans.TRIP_CHARGE_SQL, False),
