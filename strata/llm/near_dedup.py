@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.graph import connected_components
+from strata.llm.graph import connected_components, join_found
 from strata.llm.stages import save
 from strata.llm.words import LOWER, find_words, hash_windows, hash_words, mix, slabs
 
@@ -205,8 +205,8 @@ def near_duplicates(docs: DataFrame, min_pct: int = MIN_SIMILARITY_PCT) -> DataF
     classes = save(classes, "classes")
 
     members = classes.select("class_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("class_id").alias("low"), F.count("*").alias("n")).where("n > 1")
-    candidates = members.join(shared, "band").where("class_id > low").select(
+    shared = save(members.groupBy("band").agg(F.min("class_id").alias("low"), F.count("*").alias("n")).where("n > 1"), "bands")
+    candidates = join_found(members, shared, "band").where("class_id > low").select(
         F.col("class_id").alias("a"), F.col("low").alias("b"))
     groups = save(connected_components(candidates).join(
         classes.select(F.col("class_id").alias("node"), "n_shingles"), "node"), "groups")

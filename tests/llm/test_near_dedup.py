@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from strata.llm import graph
 from strata.llm.graph import connected_components
 from strata.llm.near_dedup import band_shape, near_duplicates, super_min_hash
 from strata.llm.words import mix
@@ -84,3 +86,11 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("id as a", "id - 1 as b").union(spark.sql("select 100L, 200L"))
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(60)} | {100: 100, 200: 100}
+
+
+def test_rows_of_frequent_and_rare_keys_find_the_same(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FREQUENT_KEYS", 2)
+    rows = spark.range(100).selectExpr("floor(sqrt(id)) as key", "id as value")
+    found = rows.groupBy("key").agg(F.min("value").alias("low"), F.count("*").alias("n")).where("key <> 3")
+    got = sorted(tuple(r) for r in graph.join_found(rows, found, "key").select("key", "value", "low").collect())
+    assert got == [(int(i ** 0.5), i, int(i ** 0.5) ** 2) for i in range(100) if not 9 <= i < 16]
