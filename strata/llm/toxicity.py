@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,9 @@ from strata.llm.words import LETTERS, Words, find_words, hash_words, slabs
 SLAB_BYTES = 4 << 20
 # Labelled rows that the model is fitted on, chosen by a hash of their id.
 FIT_ROWS = 50_000
-# Words the model keeps: at most so many, each with so high a likelihood ratio (one word in four
-# billion gets there by chance).
-MODEL_WORDS, LEAST_RATIO = 20_000, 40.0
+# Words the model keeps: at most so many, each with so high a likelihood ratio that about so many get
+# there by chance, of all words in enough fitted texts to tell.
+MODEL_WORDS, CHANCE_WORDS, TELLING_DOCS = 20_000, 1.0, 5
 # Documents' worth of prior evidence that a word is as frequent in toxic texts as in others.
 PRIOR_DOCS = 10.0
 # Log-odds of any other word: a passage may run on over some forty of them per unit it has gained.
@@ -50,6 +51,14 @@ def _word_log_odds(counts: pd.DataFrame, toxic_docs: float, clean_docs: float) -
     return counts.assign(odds=odds, ratio=ratio)
 
 
+def least_ratio(n_words: int) -> float:
+    """The likelihood ratio that ``CHANCE_WORDS`` of ``n_words`` words reach if both classes use them alike.
+
+    The ratio then is distributed as the square of a standard normal value.
+    """
+    return NormalDist().inv_cdf(1 - min(CHANCE_WORDS / max(n_words, 1), 1) / 2) ** 2
+
+
 def _lookup(words: Words, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the words that the model knows, and their log-odds."""
     hashes = hash_words(words)
@@ -143,12 +152,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     if not total or not total.toxic or not total.clean:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), REST, 0.0, np.array([1.0, -3.0]))
 
+    telling = counts.where(f"word <> 0 and toxic + clean >= {TELLING_DOCS}")
+    least = least_ratio(telling.count())
+
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             scored = _word_log_odds(batch, total.toxic, total.clean)
-            yield scored.loc[scored["ratio"] >= LEAST_RATIO, ["word", "odds", "ratio"]]
+            yield scored.loc[scored["ratio"] >= least, ["word", "odds", "ratio"]]
 
-    kept = counts.where("word <> 0").mapInPandas(rate, "word long, odds double, ratio double") \
+    kept = telling.mapInPandas(rate, "word long, odds double, ratio double") \
         .orderBy(F.desc("ratio"), "word").limit(MODEL_WORDS).toPandas()
     hashes = kept["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)

@@ -2,7 +2,7 @@
 
 import random
 
-from strata.llm.toxicity import best_segments, fit_toxicity, toxic_passages
+from strata.llm.toxicity import best_segments, fit_toxicity, least_ratio, toxic_passages
 
 INSULTS = ["blorg", "snarfle", "grubwit"]
 
@@ -56,3 +56,18 @@ def test_without_labels_every_text_scores_low(spark):
     model = fit_toxicity(docs, docs.limit(0))
     assert all(r.score < 0.5 for r in toxic_passages(docs, model).collect())
     assert toxic_passages(docs.limit(0), model).collect() == []
+
+
+def test_the_word_threshold_follows_the_number_of_words():
+    # Upper quantiles of the chi-squared distribution with one degree of freedom.
+    assert abs(least_ratio(20) - 3.841) < 0.001 and abs(least_ratio(1000) - 10.828) < 0.001
+    assert least_ratio(0) == least_ratio(1) == 0
+
+
+def test_few_labelled_texts_are_enough(spark):
+    # Made-up texts: every fourth holds the word that makes it toxic.
+    rows = [(i, " ".join(f"w{i * 7 + k}" for k in range(9)) + (" vile" if i % 4 == 0 else " mild"), int(i % 4 == 0)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.where("doc_id < 28"), docs.select("doc_id", "toxic"))
+    found = {r.doc_id: r.score >= 0.5 for r in toxic_passages(docs.where("doc_id >= 28"), model).collect()}
+    assert found == {i: i % 4 == 0 for i in range(28, 40)}
