@@ -39,6 +39,25 @@ def test_dependencies_equal_testing_every_set(spark, monkeypatch, sample):
         assert got == brute_dependencies(rows, 6)
 
 
+def test_all_rows_of_a_large_table_are_not_grouped_for_sets_that_are_nearly_keys(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "SAMPLE_ROWS", 5)
+    monkeypatch.setattr(discovery, "SIFTED_ROWS", 40)
+    grouped, sizes = discovery._determined, {}
+
+    def watched(codes, sets, one_in=1):
+        if one_in == 1:
+            sizes.update(dict.fromkeys(sets, codes.count()))
+        return grouped(codes, sets, one_in)
+
+    monkeypatch.setattr(discovery, "_determined", watched)
+    rng = random.Random(5)
+    rows = [(i, rng.randint(0, 30), rng.randint(0, 9), i // 2, i // 2 * 3 if i != 77 else -1) for i in range(400)]
+    df = spark.createDataFrame(rows + rows[:9], "a int, b int, c int, d int, e int")
+    got = {(tuple(i for i in range(5) if mask >> i & 1), y, key) for mask, y, key in discovery.dependencies(df)}
+    assert got == brute_dependencies(rows, 5)
+    assert sizes[0b00001] == 18  # only the copies share their value of column a
+
+
 def test_dependencies_of_the_story_table(spark, odd):
     rows = [tuple(r) for r in read_table(spark, odd, "submissions").collect()]
     names = read_table(spark, odd, "submissions").columns
