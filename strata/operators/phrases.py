@@ -11,12 +11,14 @@ from strata.sources.tables import spread, written
 # Deletions are made in so many first characters: two terms within MOST_EDITS of each other always
 # share a form, and a long term has no more forms than a short one.
 PREFIX, MOST_EDITS = 8, 2
+# Runs of up to so many terms are indexed.
+LONGEST_RUN = 4
 
 
-def _pairs(terms: str) -> Column:
-    """Every two terms side by side, joined by a space."""
-    return F.zip_with(F.slice(terms, 1, F.greatest(F.size(terms) - 1, F.lit(0))), F.slice(terms, 2, F.greatest(F.size(terms), F.lit(1))),
-                      lambda a, b: F.concat_ws(" ", a, b))
+def _runs(terms: str, length: int) -> Column:
+    """Every ``length`` terms side by side, joined by spaces."""
+    starts = F.when(F.size(terms) >= length, F.sequence(F.lit(1), F.size(terms) - (length - 1)))
+    return F.transform(starts, lambda i: F.array_join(F.slice(terms, i, length), " "))
 
 
 def phrase_occurrences(songs: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -25,28 +27,32 @@ def phrase_occurrences(songs: DataFrame, phrases: DataFrame) -> DataFrame:
     ``phrases`` has one array column ``terms``; ``phrase`` is those terms joined by spaces.  Equal
     phrases count as one, empty ones never occur, and overlapping places all count.
 
-    Songs are indexed by their terms and pairs of terms, as far as any phrase asks for them.  That
-    answers phrases of up to two terms.  A longer one is looked up by its rarest pair, and only
-    songs with that pair are read for the whole phrase.
+    Songs are indexed by runs of up to ``LONGEST_RUN`` terms, of the lengths that any phrase asks
+    for.  That answers all phrases up to that length.  A longer one is looked up by its rarest run,
+    and only songs with that run are read for the whole phrase.
     """
     terms = written(search_terms(spread(songs.select("song_id", "lyrics"))), "phrase_terms")
     wanted = phrases.where("size(terms) > 0").select(F.array_join("terms", " ").alias("phrase"), "terms").distinct()
-    keys = wanted.select("phrase", F.size("terms").alias("length"), F.explode(
-        F.when(F.size("terms") == 1, F.col("terms")).otherwise(F.array_distinct(_pairs("terms")))).alias("key"))
-    index = terms.select("song_id", F.explode_outer(F.concat("terms", _pairs("terms"))).alias("key")) \
+    lengths = range(1, LONGEST_RUN + 1)
+    own = F.least(F.size("terms"), F.lit(LONGEST_RUN))
+    keys = written(wanted.select("phrase", F.size("terms").alias("length"), own.alias("run"), F.explode(F.array_distinct(
+        F.coalesce(*(F.when(own == n, _runs("terms", n)) for n in lengths)))).alias("key")), "phrase_keys")
+    asked = sorted(r.run for r in keys.select("run").distinct().collect())
+    runs = F.concat(*(F.coalesce(_runs("terms", n), F.array().cast("array<string>")) for n in asked)) if asked else F.array().cast("array<string>")
+    index = terms.select("song_id", F.explode(runs).alias("key")) \
         .join(keys.select("key").distinct(), "key", "left_semi").groupBy("key", "song_id").agg(F.count(F.lit(1)).alias("occurrences"))
     index = written(index, "phrase_index")
+    found = keys.where(F.col("length") <= LONGEST_RUN).join(index, "key")
     frequency = index.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
-    # A pair that no song has counts 0, comes first and then joins nothing.
-    rarest = keys.join(frequency, "key", "left").groupBy("phrase", "length").agg(
+    # A run that no song has counts 0, comes first and then joins nothing.
+    rarest = keys.where(F.col("length") > LONGEST_RUN).join(frequency, "key", "left").groupBy("phrase").agg(
         F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "key"))["key"].alias("key"))
-    found = rarest.join(index, "key")
     lines = terms.select("song_id", F.concat(F.lit(" "), F.array_join("terms", " "), F.lit(" ")).alias("line"))
     # A look ahead takes no characters, so matches may overlap.
     quoted = F.concat(F.lit("(?= \\Q"), F.replace("phrase", F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E )"))
-    longer = found.where("length > 2").select("phrase", "song_id").join(lines, "song_id") \
+    longer = rarest.join(index, "key").select("phrase", "song_id").join(lines, "song_id") \
         .select("phrase", "song_id", F.regexp_count("line", quoted).cast("long").alias("occurrences")).where("occurrences > 0")
-    return found.where("length <= 2").select("phrase", "song_id", "occurrences").unionByName(longer)
+    return found.select("phrase", "song_id", "occurrences").unionByName(longer)
 
 
 def _deleted_forms(term: str) -> Column:

@@ -13,6 +13,22 @@ def test_phrases_overlap_and_need_whole_terms_side_by_side(spark):
         ("a.b\\e.c x", 6, 2), ("oh", 1, 4), ("oh", 2, 2), ("oh", 3, 1), ("oh no", 2, 1), ("oh oh", 1, 3)]
 
 
+def test_phrases_of_any_length_equal_reading_every_song(spark):
+    """Songs of three different words, so that most short runs are in most songs; only long phrases read whole songs."""
+    rng = random.Random(8)
+    songs = [[rng.choice("abc") for _ in range(rng.randint(0, 60))] for _ in range(40)]
+    asked = [[rng.choice("abc") for _ in range(n)] for n in range(1, 8) for _ in range(6)]
+    found = phrase_occurrences(spark.createDataFrame([(i, " ".join(s)) for i, s in enumerate(songs)], "song_id long, lyrics string"),
+                               spark.createDataFrame([(p,) for p in asked], "terms array<string>"))
+    want = {(" ".join(p), i, n) for p in asked for i, s in enumerate(songs)
+            if (n := sum(s[k:k + len(p)] == p for k in range(len(s) - len(p) + 1)))}
+    assert {tuple(r) for r in found.collect()} == want
+    short = phrase_occurrences(spark.createDataFrame([(1, "a b c a b c")], "song_id long, lyrics string"),
+                               spark.createDataFrame([(["a", "b", "c"],)], "terms array<string>"))
+    index = short.where("phrase = 'a b c'").collect()
+    assert [tuple(r) for r in index] == [("a b c", 1, 2)]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
