@@ -23,10 +23,15 @@ def test_phrases_of_any_length_equal_reading_every_song(spark):
     want = {(" ".join(p), i, n) for p in asked for i, s in enumerate(songs)
             if (n := sum(s[k:k + len(p)] == p for k in range(len(s) - len(p) + 1)))}
     assert {tuple(r) for r in found.collect()} == want
-    short = phrase_occurrences(spark.createDataFrame([(1, "a b c a b c")], "song_id long, lyrics string"),
+
+
+def test_short_phrases_are_answered_by_the_index(spark, monkeypatch):
+    saved, written = {}, phrases.written
+    monkeypatch.setattr(phrases, "written", lambda df, name: saved.setdefault(name, written(df, name)))
+    found = phrase_occurrences(spark.createDataFrame([(1, "a b c a b c"), (2, "b c a b")], "song_id long, lyrics string"),
                                spark.createDataFrame([(["a", "b", "c"],)], "terms array<string>"))
-    index = short.where("phrase = 'a b c'").collect()
-    assert [tuple(r) for r in index] == [("a b c", 1, 2)]
+    assert [tuple(r) for r in found.collect()] == [("a b c", 1, 2)]
+    assert [tuple(r) for r in saved["phrase_index"].collect()] == [("a b c", 1, 2)]
 
 
 def distance(a, b):
