@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import models as ops
 from strata.operators import sentiment
+from strata.operators.text import ngram_feature_column, with_ngrams
 from strata.plans import models as plans
 from strata.plans import sentiment_job as job
 from strata.session import fresh_path
@@ -76,6 +77,20 @@ def test_separable_toy_set_is_learnt(spark):
     assert all(0 <= p <= 1 for pair in scored.values() for p in pair)
 
 
+def test_tokens_score_like_their_features(spark):
+    # Made-up comments with marks, joined words, no words at all and a null text.
+    bodies = ["good x_y day. bad", "good x y day", "a b_c, a_b c", "a b c", "...", "", None, "bad. bad bad bad"] * 5
+    df = spark.createDataFrame([(str(i), b, i % 3 % 2, i % 2) for i, b in enumerate(bodies)], "id string, body string, poslabel int, neglabel int")
+    rows = with_ngrams(df).select(*df.columns, "tokens", F.coalesce(ngram_feature_column(), F.array().cast("array<string>")).alias("features"))
+    unit = ops.train_unit(rows, ops.fit_count_vectorizer(rows, min_df=1), reg_param=0.01)
+    by_tokens, by_features = ops.score(unit, rows), ops.score(unit, rows.drop("tokens"))
+    for a, b in zip(by_tokens.orderBy("id").collect(), by_features.orderBy("id").collect(), strict=True):
+        assert a.id == b.id and (a.p_pos, a.p_neg) == pytest.approx((b.p_pos, b.p_neg), abs=1e-12)
+    # No n-gram list is built for rows whose tokens are known.
+    plan = by_tokens.select("id", "p_pos")._jdf.queryExecution().optimizedPlan().toString()
+    assert "zip_with" not in plan
+
+
 def test_exact_auc_against_pairs(spark):
     data = [(0.1, 0), (0.4, 1), (0.4, 0), (0.35, 1), (0.8, 1), (0.2, 0), (0.4, 1)]
     df = spark.createDataFrame(data, "s double, y int")
