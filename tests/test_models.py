@@ -91,6 +91,16 @@ def test_tokens_score_like_their_features(spark):
     assert "zip_with" not in plan
 
 
+def test_counts_are_not_shuffled_to_meet_the_vocabulary(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plans.count_vectors(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [term" in plan
+
+
 def test_exact_auc_against_pairs(spark):
     data = [(0.1, 0), (0.4, 1), (0.4, 0), (0.35, 1), (0.8, 1), (0.2, 0), (0.4, 1)]
     df = spark.createDataFrame(data, "s double, y int")
