@@ -1,6 +1,8 @@
 import random
 
-from strata.operators.threads import reply_threads
+from pyspark.sql import functions as F
+
+from strata.operators.threads import _look_up, reply_threads
 
 
 def walked(parents):
@@ -29,3 +31,18 @@ def test_trees_chains_and_circles(spark):
     circles = {2000: 2000, 2001: 2003, 2002: 2001, 2003: 2002, 2010: 2001, **{2010 + i: 2009 + i for i in range(1, 20)}}
     check(spark, trees | chain | circles)
     check(spark, {1: None, 2: None})
+
+
+def test_comments_without_a_parent_are_dealt_out(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(4000).selectExpr("string(id) AS id", "string(null) AS above")
+        found = _look_up(rows, rows.select("id", F.lit(1).alias("n")))
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert found.where("n is not null").count() == 0 and sum(sizes) == 4000 and max(sizes) < 1000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
