@@ -21,6 +21,10 @@ from strata.sources.tables import read_table, table_path
 DEFAULT_QUERY = "You, NEVER here!"
 DEFAULT_PAGE = 2
 
+# What one task counts or sorts at a time while an index is built, so that its memory does not grow with the index.
+SONGS_COUNTED = 20_000
+POSTINGS_SORTED = 2_000_000
+
 
 def _songs_artists(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "songs"), read_table(spark, tables_dir, "artists")
@@ -91,6 +95,17 @@ class SearchIndex:
     songs: DataFrame
 
 
+def _tasks_for(rows: DataFrame, per_task: int) -> int:
+    """As many tasks as there are cores, or more where each would get over ``per_task`` rows."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // per_task))
+
+
+def _postings(songs: DataFrame) -> DataFrame:
+    """The term counts of ``songs``, dealt out by song first, so that no task counts more than its share at a time."""
+    songs = songs.select("song_id", "lyrics")
+    return ops.term_counts(songs.repartition(_tasks_for(songs, SONGS_COUNTED), "song_id"))
+
+
 def build_search_index(spark: SparkSession, songs: DataFrame, root: str, version: str) -> SearchIndex:
     """Write postings, then weights clustered by term, under ``root``; reuse them when finished.
 
@@ -100,13 +115,13 @@ def build_search_index(spark: SparkSession, songs: DataFrame, root: str, version
     """
     store = StageStore(spark, root)
     indexed = store.table("indexed_songs", version, lambda: songs.select("song_id"))
-    return _weighted(store, version, indexed, store.table("postings", version, lambda: ops.term_counts(songs)))
+    return _weighted(store, version, indexed, store.table("postings", version, lambda: _postings(songs)))
 
 
 def _weighted(store: StageStore, version: str, songs: DataFrame, postings: DataFrame) -> SearchIndex:
     def weights_build() -> DataFrame:
         w = ops.tfidf_index(postings, songs)
-        return w.repartitionByRange("token", "song_id").sortWithinPartitions("token", "song_id")
+        return w.repartitionByRange(_tasks_for(postings, POSTINGS_SORTED), "token", "song_id").sortWithinPartitions("token", "song_id")
 
     return SearchIndex(version, postings, store.table("weights", version, weights_build), songs)
 
@@ -129,7 +144,7 @@ def update_search_index(spark: SparkSession, index: SearchIndex, changed: DataFr
     songs = store.table("indexed_songs", draft, lambda: index.songs.join(touched, "song_id", "left_anti")
                           .unionByName(delivered.select("song_id")))
     postings = store.table("postings", draft, lambda: index.postings.join(touched, "song_id", "left_anti")
-                             .unionByName(ops.term_counts(delivered)))
+                             .unionByName(_postings(delivered)))
     version = _content_version(songs, postings)
     if version == _content_version(index.songs, index.postings):
         return index

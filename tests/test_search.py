@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import search as ops
 from strata.plans import search as plans
+from strata.session import fresh_path
 from tests.oracle import assert_same_rows
 
 SQL_CASES = [
@@ -129,3 +130,15 @@ def test_written_index_is_clustered_by_term(spark, sf001):
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi <= lo
     assert index.weights.count() == plans.search_index_build(spark, sf001).count()
+
+
+def test_index_is_built_in_bounded_tasks(spark, monkeypatch):
+    rows = [(i, " ".join(f"w{i * k % 37}" for k in range(1, 30))) for i in range(400)] + [(400, None)]
+    songs = spark.createDataFrame(rows, "song_id long, lyrics string")
+    whole = plans.build_search_index(spark, songs, fresh_path(spark, "whole"), "v").weights
+    monkeypatch.setattr(plans, "SONGS_COUNTED", 20)
+    monkeypatch.setattr(plans, "POSTINGS_SORTED", 500)
+    index = plans.build_search_index(spark, songs, fresh_path(spark, "parts"), "v")
+    assert sorted(index.weights.collect()) == sorted(whole.collect())
+    sizes = [r["count"] for r in index.weights.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 10 and max(sizes) < 1500
