@@ -23,7 +23,7 @@ def daily_shares(comments: DataFrame, submissions: DataFrame, unit: PipelineMode
                  pos_t: float = ops.POS_THRESHOLD, neg_t: float = ops.NEG_THRESHOLD) -> DataFrame:
     """Daily shares of a (streaming or batch) comment table scored by ``unit``."""
     rows = model_ops.scoring_rows(comments.where(F.col("created_utc").isNotNull()), submissions)
-    scored = ops.threshold_labels(model_ops.score(unit, rows).drop("features"), pos_t, neg_t)
+    scored = ops.threshold_labels(model_ops.score(unit, rows, "body").drop("features"), pos_t, neg_t)
     return ops.sentiment_by_day(ops.sentiment_facts(scored))
 
 

@@ -91,6 +91,19 @@ def test_tokens_score_like_their_features(spark):
     assert "zip_with" not in plan
 
 
+def test_texts_score_like_their_features(spark):
+    # Made-up comments with links, symbols, marks, no words at all and a null text.
+    bodies = ["Good x_y day. bad", "[good](http://a.b) 'x' -y day", "a b_c, a_b c", "...", "", " ", None, "bad. bad bad bad"] * 5
+    df = spark.createDataFrame([(str(i), b, i % 3 % 2, i % 2) for i, b in enumerate(bodies)], "id string, body string, poslabel int, neglabel int")
+    rows = with_ngrams(df).select(*df.columns, "tokens", F.coalesce(ngram_feature_column(), F.array().cast("array<string>")).alias("features"))
+    unit = ops.train_unit(rows, ops.fit_count_vectorizer(rows, min_df=1), reg_param=0.01)
+    by_texts, by_features = ops.score(unit, rows, "body"), ops.score(unit, rows.drop("tokens"))
+    for a, b in zip(by_texts.orderBy("id").collect(), by_features.orderBy("id").collect(), strict=True):
+        assert a.id == b.id and (a.p_pos, a.p_neg) == pytest.approx((b.p_pos, b.p_neg), abs=1e-12)
+    # Texts are cleaned where they are scored, not once more before.
+    assert "regexp_replace" not in by_texts.select("id", "p_pos")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_counts_are_not_shuffled_to_meet_the_vocabulary(spark, sf0001):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

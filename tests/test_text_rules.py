@@ -3,7 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
+
 from strata.functions import text as tx
+from strata.functions.scoring import split_texts
 
 PIECES = ["a", "b", "ab", " ", "  ", "   ", "\n", "\t", ".", "!", "?", ",", ";", ":", "-", "--", "=", "_",
           "'", '"', "[", "]", "(", ")", "/", "\\", "$", "&", "#", "*", "http://x.y", "https://z", "www.q",
@@ -49,3 +52,15 @@ def test_long_runs_clean_in_linear_time(spark):
     rows = df.select(tx.comment_tokens("body").alias("t")).collect()
     assert time.perf_counter() - start < 30
     assert rows[0].t == ["a", "b"]
+
+
+def test_batches_split_into_the_same_tokens(spark):
+    # Made-up bodies: random pieces, letters with unusual lower-case forms, and very long runs.
+    texts = _samples(6000, 12) + [None, "", " ", "\u0130stanbul.", "\u039f\u0394\u039f\u03a3 \u03a3\u0391\u03a3, \u00c9t\u00c9", "a\\nB\\tc",
+                                  "a" + " " * 200_000 + "b", "x" + "=" * 200_000, "-" * 200_000 + ".", "[a](http://" * 20_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, body string")
+    wanted = {r.i: r.t for r in df.select("i", tx.comment_tokens("body").alias("t")).collect()}
+    found = split_texts(pa.array(texts)).to_pylist()
+    for i, text in enumerate(texts):
+        assert found[i] == wanted[i], repr(text)[:200]
+    assert split_texts(pa.array(["x y", *texts[:50]])[1:]).to_pylist() == found[:50]
