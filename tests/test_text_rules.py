@@ -2,9 +2,12 @@
 
 import random
 import re
+from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from strata.functions import scoring
 from strata.functions import text as tx
 from strata.functions.scoring import split_texts
 
@@ -64,3 +67,18 @@ def test_batches_split_into_the_same_tokens(spark):
     for i, text in enumerate(texts):
         assert found[i] == wanted[i], repr(text)[:200]
     assert split_texts(pa.array(["x y", *texts[:50]])[1:]).to_pylist() == found[:50]
+
+
+def test_only_texts_with_something_to_clean_are_cleaned(monkeypatch):
+    seen = []
+
+    def replace(texts, pattern, replacement):
+        seen.append((pattern, len(texts)))
+        return pc.replace_substring_regex(texts, pattern, replacement)
+
+    monkeypatch.setattr(scoring, "pc", SimpleNamespace(**{**vars(pc), "replace_substring_regex": replace}))
+    bodies = ["it's plain text."] * 98 + ["see [this](https://a.test/b) now", "well - no"]
+    assert scoring.split_texts(pa.array(bodies)).to_pylist()[97:] == [["it's", "plain", "text."], ["see", "this", "now"], ["well", "no"]]
+    marking = [pattern for pattern, _ in scoring.MARKING]
+    assert [n for pattern, n in seen if pattern in marking] == [100, 100]
+    assert max(n for pattern, n in seen if pattern not in marking) <= 2
